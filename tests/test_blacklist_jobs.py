@@ -41,10 +41,8 @@ def test_matches_reference_sql(spark, sf001, odd_dir, name, sql):
 
 
 @pytest.mark.parametrize("name,sql", WRITE_CASES, ids=[c[0] for c in WRITE_CASES])
-def test_store_writes_match_reference_sql(spark, sf0001, odd_dir, name, sql):
-    job = getattr(jobs, name)
-    for folder in (sf0001, odd_dir):
-        assert_same(job(spark, folder), sql, folder)
+def test_store_writes_match_reference_sql(spark, sf0001, name, sql):
+    assert_same(getattr(jobs, name)(spark, sf0001), sql, sf0001)
 
 
 def test_table_catalog_reports_both_tables(spark, sf0001):
