@@ -139,3 +139,55 @@ def file_batch_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     finally:
         p.unpersist()
     return spark.read.parquet(f"{base}/blacklist").select(*BOT_LOG_COLUMNS)
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the jobs
+# above that need no message parsing.
+
+REPAIR_MESSAGES_SQL = """
+SELECT DISTINCT topic, kafka_partition, kafka_offset,
+       replace(replace(replace(replace(value, '"{', '{'), '}"', '}'), '\\', ''), '""', '"')
+         AS repaired
+FROM partner_feed
+"""
+KAFKA_VALUES_SQL = """
+SELECT DISTINCT topic, kafka_partition, kafka_offset, kafka_ts, value
+FROM partner_feed WHERE topic = 'partner-events'
+"""
+DUPLICATE_DELIVERIES_SQL = """
+SELECT topic, kafka_partition, kafka_offset, count(*) AS copies
+FROM partner_feed GROUP BY ALL HAVING count(*) > 1
+"""
+CONSUMER_LAG_SQL = """
+WITH c AS (
+  SELECT group_id, topic, kafka_partition, committed_offset,
+         row_number() OVER (PARTITION BY group_id, topic, kafka_partition
+                            ORDER BY committed_at DESC, committed_offset DESC) AS rn
+  FROM consumer_offsets
+), e AS (SELECT topic, kafka_partition, max(kafka_offset) + 1 AS end_offset
+         FROM partner_feed GROUP BY ALL)
+SELECT group_id, c.topic, c.kafka_partition, committed_offset, end_offset,
+       end_offset - committed_offset AS lag
+FROM c LEFT JOIN e ON c.topic = e.topic AND c.kafka_partition = e.kafka_partition
+WHERE rn = 1
+"""
+OUT_OF_ORDER_COMMITS_SQL = """
+SELECT * FROM (
+  SELECT group_id, topic, kafka_partition, committed_at, committed_offset,
+         lag(committed_offset) OVER (PARTITION BY group_id, topic, kafka_partition
+                                     ORDER BY committed_at, committed_offset) AS previous_offset
+  FROM (SELECT DISTINCT group_id, topic, kafka_partition, committed_at, committed_offset
+        FROM consumer_offsets))
+WHERE committed_offset < previous_offset
+"""
+STREAM_RESUME_SQL = """
+WITH r AS (
+  SELECT topic, kafka_partition, committed_offset AS resume_offset,
+         row_number() OVER (PARTITION BY topic, kafka_partition
+                            ORDER BY committed_at DESC, committed_offset DESC) AS rn
+  FROM consumer_offsets WHERE group_id = 'detector-canary'
+)
+SELECT DISTINCT f.topic, f.kafka_partition, f.kafka_offset, f.kafka_ts, f.value
+FROM partner_feed f JOIN r ON f.topic = r.topic AND f.kafka_partition = r.kafka_partition
+WHERE r.rn = 1 AND f.kafka_offset >= r.resume_offset
+"""
