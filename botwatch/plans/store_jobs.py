@@ -344,3 +344,20 @@ SELECT batch_id, to_timestamp(1772409600 + batch_id * 60) AS batch_start, count(
        count(*) FILTER (WHERE unix_time = 0) AS untimed_rows
 FROM event_store GROUP BY batch_id
 """
+
+
+def accumulating_bots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the store-until-detection job over the stored write batches.
+
+    Detections are appended to a blacklist log partitioned by batch, so a
+    replayed batch replaces its own detections; the log is returned.
+    """
+    from botwatch import storage
+    from botwatch.operators.accumulate import ACCUMULATED_COLUMNS
+    from botwatch.operators.accumulate import accumulating_bots as replay
+    from botwatch.session import run_dir
+
+    found = replay(event_store(spark, data_dir), DEFAULT_RULES)
+    path = run_dir(spark, "accumulating-bots")
+    storage.append_detections(found, path)
+    return spark.read.parquet(path).select(*ACCUMULATED_COLUMNS)
