@@ -9,11 +9,13 @@ category) per task, never the expanded rows.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from botwatch.functions.times import event_time
-from botwatch.operators.profiles import profile
+from botwatch.operators.profiles import CLICK, VIEW, is_type, profile, ratio
 from botwatch.operators.ranking import top_k_per_group
 from botwatch.rules import DEFAULT_RULES, BotRules
 
@@ -104,18 +106,36 @@ def rule_set_sweep(events: DataFrame, rule_sets: list[dict]) -> DataFrame:
     settings = F.array(*[
         F.struct(F.lit(int(r["rule_id"])).alias("rule_id"),
                  F.lit(int(r["window_seconds"])).alias("size"),
-                 F.lit(int(r["slide_seconds"])).alias("slide"))
+                 F.lit(int(r["slide_seconds"])).alias("slide"),
+                 F.lit(math.gcd(int(r["window_seconds"]), int(r["slide_seconds"]))).alias("pane"))
         for r in rule_sets])
     tagged = events.where(F.col("ip").isNotNull()).select(
         "ip", "category", "type", "unix_time", F.explode(settings).alias("rs"))
-    t, size, slide = F.col("unix_time"), F.col("rs.size"), F.col("rs.slide")
+    # Panes of gcd(size, slide) seconds tile every window of a rule set, so
+    # rows are first counted per (rule set, pane, ip, category) and only those
+    # counts are expanded into windows.
+    panes = tagged.groupBy(
+        F.col("rs.rule_id").alias("rule_id"), F.col("rs.size").alias("size"),
+        F.col("rs.slide").alias("slide"),
+        (F.floor(F.col("unix_time") / F.col("rs.pane")) * F.col("rs.pane")).alias("pane_start"),
+        "ip", "category",
+    ).agg(F.count(F.lit(1)).alias("events"),
+          F.count_if(is_type(VIEW)).alias("views"),
+          F.count_if(is_type(CLICK)).alias("clicks"))
+    t, size, slide = F.col("pane_start"), F.col("size"), F.col("slide")
     last_start = F.floor(t / slide) * slide
     count = F.ceil(size / slide)
     starts = F.sequence(last_start - (count - 1) * slide, last_start, slide)
-    windowed = tagged.select(
-        F.col("rs.rule_id").alias("rule_id"), "ip", "category", "type",
+    windowed = panes.select(
+        "rule_id", "ip", "category", "events", "views", "clicks",
         F.explode(F.filter(starts, lambda s: s + size > t)).alias("window_start"))
-    prof = profile(windowed, ["rule_id", "window_start", "ip"])
+    prof = (windowed.groupBy("rule_id", "window_start", "ip", "category")
+            .agg(F.sum("events").alias("events"), F.sum("views").alias("views"),
+                 F.sum("clicks").alias("clicks"))
+            .groupBy("rule_id", "window_start", "ip")
+            .agg(F.sum("events").alias("events"), F.sum("views").alias("views"),
+                 F.sum("clicks").alias("clicks"), F.count(F.lit(1)).alias("categories"))
+            .withColumn("view_click_ratio", ratio()))
     limits = F.array(*[
         F.struct(F.lit(int(r["rule_id"])).alias("rule_id"),
                  F.lit(str(r["rule_name"])).alias("rule_name"),

@@ -361,3 +361,26 @@ def accumulating_bots(spark: SparkSession, data_dir: str) -> DataFrame:
     path = run_dir(spark, "accumulating-bots")
     storage.append_detections(found, path)
     return spark.read.parquet(path).select(*ACCUMULATED_COLUMNS)
+
+RULE_SET_SWEEP_SQL = """
+WITH w AS (
+  SELECT rs.rule_id, e.ip, e.category, e.type,
+         (floor(e.unix_time / rs.slide_seconds) * rs.slide_seconds - k * rs.slide_seconds)::BIGINT
+           AS ws, e.unix_time, rs.window_seconds
+  FROM event_store e, rule_sets rs,
+       range(0, 24) r(k)
+  WHERE e.ip IS NOT NULL AND k < ceil(rs.window_seconds / rs.slide_seconds)
+), p AS (
+  SELECT rule_id, ws, ip, count(*) AS events,
+         count(*) FILTER (WHERE type = 'view') AS views,
+         count(*) FILTER (WHERE type = 'click') AS clicks,
+         count(DISTINCT coalesce(category, chr(0) || 'null')) AS categories
+  FROM w WHERE ws + window_seconds > unix_time GROUP BY ALL
+), b AS (
+  SELECT p.rule_id, p.ip FROM p JOIN rule_sets rs USING (rule_id)
+  WHERE views >= 1 AND clicks >= 1 AND events > rs.events_limit
+    AND categories > rs.categories_limit AND views::DOUBLE / clicks > rs.ratio_limit
+)
+SELECT rs.rule_id, rs.rule_name, count(b.ip) AS bot_windows, count(DISTINCT b.ip) AS bot_ips
+FROM rule_sets rs LEFT JOIN b USING (rule_id) GROUP BY rs.rule_id, rs.rule_name
+"""

@@ -35,6 +35,7 @@ CASES = [
     ("type_variants", store_jobs.TYPE_VARIANTS_SQL),
     ("store_duplicates", store_jobs.STORE_DUPLICATES_SQL),
     ("store_batch_stats", store_jobs.STORE_BATCH_STATS_SQL),
+    ("rule_set_sweep", store_jobs.RULE_SET_SWEEP_SQL),
 ]
 
 
