@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from botwatch.functions.addresses import ipv4_subnet24
 from botwatch.functions.times import day_of, day_of_seconds, epoch_seconds, ts_lit
 from botwatch.operators.islands import island_starts, previous_near
+from botwatch.operators.joins import BROADCAST_ROWS
 
 DEFAULT_TTL = timedelta(days=5)
 
@@ -195,7 +196,7 @@ def _utc(day: int) -> datetime:
 
 # Above this many merged intervals the blacklist is not broadcast; the
 # events are then joined by (ip, hour) with adaptive skew splitting.
-BROADCAST_INTERVAL_ROWS = 1_000_000
+BROADCAST_INTERVAL_ROWS = BROADCAST_ROWS
 _HOUR_US = 3_600_000_000
 
 

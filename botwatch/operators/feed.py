@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from botwatch.functions import messages
 from botwatch.functions.times import hour_of, tick_of
+from botwatch.operators.joins import broadcast_if_small
 
 POSITION = ["topic", "kafka_partition", "kafka_offset"]
 LINE = ["file_name", "line_no"]
@@ -192,13 +193,26 @@ def out_of_order_commits(commits: DataFrame) -> DataFrame:
     """Commits whose offset is below that of the commit just before them.
 
     Commits of one partition are ordered by time, then offset; identical
-    commits count once.
+    commits count once.  A partition's commit history grows without bound,
+    so it is cut into UTC days: the previous commit within a day comes from
+    a window over (partition, day), and for a day's first commit from the
+    last commit of the latest earlier day, taken from a table with one row
+    per (partition, day).
     """
     keys = ["group_id", "topic", "kafka_partition"]
-    w = Window.partitionBy(*keys).orderBy("committed_at", "committed_offset")
-    distinct = commits.select(*keys, "committed_at", "committed_offset").distinct()
-    return (distinct.withColumn("previous_offset", F.lag("committed_offset").over(w))
-            .where(F.col("committed_offset") < F.col("previous_offset")))
+    order = ["committed_at", "committed_offset"]
+    distinct = (commits.select(*keys, *order).distinct()
+                .withColumn("_day", F.floor(F.unix_seconds("committed_at") / 86400)))
+    w = Window.partitionBy(*keys, "_day").orderBy(*order)
+    within = distinct.withColumn("_lag", F.lag("committed_offset").over(w))
+    last = distinct.groupBy(*keys, "_day").agg(
+        F.max_by("committed_offset", F.struct(*order)).alias("_last"))
+    carry = last.withColumn(
+        "_carry", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_day")))
+    return (within.join(carry.select(*keys, "_day", "_carry"), [*keys, "_day"])
+            .withColumn("previous_offset", F.coalesce("_lag", "_carry"))
+            .where(F.col("committed_offset") < F.col("previous_offset"))
+            .select(*keys, *order, "previous_offset"))
 
 
 def resume_offsets(commits: DataFrame, group_id: str) -> DataFrame:
@@ -211,10 +225,10 @@ def pending_records(feed: DataFrame, commits: DataFrame, group_id: str) -> DataF
     """Records a group still has to process: at or after its resume offset, each once.
 
     Partitions without a commit by the group contribute nothing.  The resume
-    table has one row per committed partition, a count bounded by the
-    topic's partition count, so it is broadcast.
+    table has one row per committed partition; it is broadcast when its
+    counted size allows.
     """
     start = resume_offsets(commits, group_id)
-    todo = records(feed).join(F.broadcast(start), ["topic", "kafka_partition"])
+    todo = records(feed).join(broadcast_if_small(start), ["topic", "kafka_partition"])
     return todo.where(F.col("kafka_offset") >= F.col("resume_offset")).select(
         *POSITION, "kafka_ts", "value")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from botwatch.functions.addresses import is_ipv4, is_ipv6
 from botwatch.functions.times import day_of_seconds, hour_of_seconds, tick_start
+from botwatch.operators.joins import broadcast_if_small
 from botwatch.operators.profiles import CLICK, VIEW, is_type, ratio
 from botwatch.operators.ranking import top_k_per_group
 from botwatch.operators.windows import sliding_profiles
@@ -51,14 +52,15 @@ def top_ips_per_day(events: DataFrame, k: int = 10) -> DataFrame:
 def heavy_hitter_ips(events: DataFrame, share: float = 0.01) -> DataFrame:
     """Per UTC day, the IPs sending at least ``share`` of that day's events.
 
-    The counts are exact.  Day totals form a table with one row per day, which
-    is joined back by day after both sides are aggregated.
+    The counts are exact.  Day totals form a table with one row per day; it
+    is broadcast when its counted size allows, so the per-IP counts are not
+    shuffled by day.
     """
     timed = _timed(events).withColumn("day", day_of_seconds("unix_time"))
     per_ip = timed.where(F.col("ip").isNotNull()).groupBy("day", "ip").agg(
         F.count(F.lit(1)).alias("events"))
     totals = timed.groupBy("day").agg(F.count(F.lit(1)).alias("_total"))
-    return (per_ip.join(totals, "day")
+    return (per_ip.join(broadcast_if_small(totals), "day")
             .where(F.col("events") >= F.col("_total") * F.lit(share))
             .select("day", "ip", "events"))
 

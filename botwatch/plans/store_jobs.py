@@ -384,3 +384,12 @@ WITH w AS (
 SELECT rs.rule_id, rs.rule_name, count(b.ip) AS bot_windows, count(DISTINCT b.ip) AS bot_ips
 FROM rule_sets rs LEFT JOIN b USING (rule_id) GROUP BY rs.rule_id, rs.rule_name
 """
+
+# Exact heavy hitters: IPs with at least one percent of their day's timed events.
+HEAVY_HITTER_IPS_SQL = """
+WITH d AS (SELECT DATE '1970-01-01' + CAST(floor(unix_time / 86400) AS INTEGER) AS day, ip
+           FROM event_store WHERE unix_time > 0),
+t AS (SELECT day, count(*) AS n FROM d GROUP BY day),
+c AS (SELECT day, ip, count(*) AS events FROM d WHERE ip IS NOT NULL GROUP BY day, ip)
+SELECT c.day, c.ip, c.events FROM c JOIN t USING (day) WHERE c.events >= 0.01 * t.n
+"""

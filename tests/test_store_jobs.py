@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import bisect
+
 import pytest
 
 from botwatch.plans import store_jobs
-from tests.compare import assert_same
+from tests.compare import assert_same, duck_rows, spark_rows
 
 CASES = [
     ("event_store_scan", store_jobs.EVENT_STORE_SCAN_SQL),
@@ -36,6 +38,7 @@ CASES = [
     ("store_duplicates", store_jobs.STORE_DUPLICATES_SQL),
     ("store_batch_stats", store_jobs.STORE_BATCH_STATS_SQL),
     ("rule_set_sweep", store_jobs.RULE_SET_SWEEP_SQL),
+    ("heavy_hitter_ips", store_jobs.HEAVY_HITTER_IPS_SQL),
 ]
 
 
@@ -44,3 +47,26 @@ def test_matches_reference_sql(spark, sf001, odd_dir, name, sql):
     job = getattr(store_jobs, name)
     for folder in (sf001, odd_dir):
         assert_same(job(spark, folder), sql, folder)
+
+
+def test_distinct_ips_per_hour_within_error(spark, sf001):
+    exact = dict(duck_rows("""
+        SELECT to_timestamp(floor(unix_time / 3600) * 3600) AS hour, count(DISTINCT ip)
+        FROM event_store WHERE unix_time > 0 AND ip IS NOT NULL GROUP BY 1""", sf001)[1])
+    got = dict(spark_rows(store_jobs.distinct_ips_per_hour_approx(spark, sf001)))
+    assert got.keys() == exact.keys()
+    errors = [abs(got[h] - exact[h]) / exact[h] for h in exact]
+    assert max(errors) <= 0.10
+    assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
+
+
+def test_event_count_quantiles_within_rank_error(spark, sf001):
+    population = sorted(r.events for r in store_jobs.sliding_profiles(spark, sf001)
+                        .select("events").collect())
+    n = len(population)
+    for r in store_jobs.event_count_quantiles(spark, sf001).collect():
+        assert r.profiles == n
+        lo = bisect.bisect_left(population, r.value)
+        hi = bisect.bisect_right(population, r.value)
+        target = r.q * n
+        assert lo - 0.001 * n <= target <= hi + 0.001 * n, (r.q, r.value)
