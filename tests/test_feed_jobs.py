@@ -80,3 +80,46 @@ def test_late_events_and_delay_quantiles(spark, sf001):
         assert quant[h].events == r.events
         assert quant[h].p50 <= quant[h].p90 <= quant[h].p99 <= r.max_delay_seconds + 1
         assert 0 <= r.late <= r.events
+
+
+def _profiles(events):
+    """Per IP: events, views, clicks, categories (null counts as one), from event tuples."""
+    prof = {}
+    for _, category, ip, typ in events:
+        if ip is None:
+            continue
+        p = prof.setdefault(ip, [0, 0, 0, set()])
+        p[0] += 1
+        p[1] += typ == "view"
+        p[2] += typ == "click"
+        p[3].add(category)
+    return prof
+
+
+def test_file_batch_detection_matches_python_profile(spark, sf001):
+    lines = _rows(sf001, "partner_files", "line")
+    events = []
+    for (line,) in lines:
+        ev, reason = ref.parse(ref.repair(ref.clean_line(line)))
+        if reason is None:
+            events.append(ev)
+    expected = set()
+    for ip, (n, v, c, cats) in _profiles(events).items():
+        if v >= 1 and c >= 1 and n > 5 and len(cats) > 4 and v / c > 3:
+            expected.add((ip, n, len(cats), v / c, v, c))
+    got = {tuple(r) for r in jobs.file_batch_detection(spark, sf001).collect()}
+    assert got == expected
+    assert got
+
+
+def test_feed_to_event_store_matches_python_parse(spark, sf0001):
+    rows = _rows(sf0001, "partner_feed",
+                 "DISTINCT topic, kafka_partition, kafka_offset, floor(epoch(kafka_ts))::BIGINT, value")
+    tick0 = 1772409600
+    expected = set()
+    for topic, part, off, ts, value in rows:
+        ev, reason = ref.parse(ref.repair(value))
+        if reason is None:
+            expected.add((topic, part, off, (ts - tick0) // 60, *ev))
+    got = {tuple(r) for r in jobs.feed_to_event_store(spark, sf0001).collect()}
+    assert got == expected
