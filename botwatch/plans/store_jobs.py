@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from botwatch.operators import profiles, sessions, traffic, windows
+from botwatch import storage
+from botwatch.operators import accumulate, profiles, sessions, traffic, windows
 from botwatch.operators.ranking import global_rank
 from botwatch.rules import DEFAULT_RULES
+from botwatch.session import run_dir
 from botwatch.sources.tables import event_store, rule_sets
 
 
@@ -352,15 +354,10 @@ def accumulating_bots(spark: SparkSession, data_dir: str) -> DataFrame:
     Detections are appended to a blacklist log partitioned by batch, so a
     replayed batch replaces its own detections; the log is returned.
     """
-    from botwatch import storage
-    from botwatch.operators.accumulate import ACCUMULATED_COLUMNS
-    from botwatch.operators.accumulate import accumulating_bots as replay
-    from botwatch.session import run_dir
-
-    found = replay(event_store(spark, data_dir), DEFAULT_RULES)
+    found = accumulate.accumulating_bots(event_store(spark, data_dir), DEFAULT_RULES)
     path = run_dir(spark, "accumulating-bots")
     storage.append_detections(found, path)
-    return spark.read.parquet(path).select(*ACCUMULATED_COLUMNS)
+    return spark.read.parquet(path).select(*accumulate.ACCUMULATED_COLUMNS)
 
 RULE_SET_SWEEP_SQL = """
 WITH w AS (

@@ -58,3 +58,18 @@ def starting_offsets_json(resume: DataFrame) -> str:
     for r in resume.select("topic", "kafka_partition", "resume_offset").collect():
         offsets.setdefault(r.topic, {})[str(r.kafka_partition)] = int(r.resume_offset)
     return json.dumps(offsets)
+
+
+def read_topic_from_commits(spark: SparkSession, bootstrap_servers: str, topic: str,
+                            resume: DataFrame, stream: bool = False,
+                            options: dict[str, str] | None = None) -> DataFrame:
+    """Read a topic from a consumer group's resume offsets.
+
+    ``resume`` holds (topic, kafka_partition, resume_offset) rows, such as
+    ``botwatch.operators.feed.resume_offsets`` returns.  A stream restarted
+    from its own checkpoint ignores these offsets and continues where the
+    checkpoint says, after the last batch its sink committed.
+    """
+    return read_topic(spark, bootstrap_servers, topic,
+                      starting_offsets=starting_offsets_json(resume.where(F.col("topic") == topic)),
+                      stream=stream, options=options)

@@ -123,3 +123,21 @@ def test_feed_to_event_store_matches_python_parse(spark, sf0001):
             expected.add((topic, part, off, (ts - tick0) // 60, *ev))
     got = {tuple(r) for r in jobs.feed_to_event_store(spark, sf0001).collect()}
     assert got == expected
+
+
+def test_starting_offsets_follow_the_latest_commit(spark, sf001):
+    import json
+
+    from botwatch.operators import feed
+    from botwatch.sources.kafka import starting_offsets_json
+    from botwatch.sources.tables import consumer_offsets
+
+    resume = feed.resume_offsets(consumer_offsets(spark, sf001), jobs.RESUME_GROUP)
+    offsets = json.loads(starting_offsets_json(resume))
+    path = os.path.join(sf001, "consumer_offsets.parquet")
+    latest = duckdb.sql(f"""
+        SELECT topic, kafka_partition,
+               arg_max(committed_offset, (committed_at, committed_offset))
+        FROM read_parquet('{path}') WHERE group_id = 'detector-canary' GROUP BY ALL
+    """).fetchall()
+    assert offsets == {t: {str(p): o for tt, p, o in latest if tt == t} for t, _, _ in latest}
