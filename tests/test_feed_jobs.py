@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import bisect
+import math
 import os
 from collections import Counter
 
@@ -141,3 +143,48 @@ def test_starting_offsets_follow_the_latest_commit(spark, sf001):
         FROM read_parquet('{path}') WHERE group_id = 'detector-canary' GROUP BY ALL
     """).fetchall()
     assert offsets == {t: {str(p): o for tt, p, o in latest if tt == t} for t, _, _ in latest}
+
+
+def _accepted_feed(folder):
+    """Each position once, parsed in plain Python: (position, arrival micros, event)."""
+    rows = _rows(folder, "partner_feed",
+                 "DISTINCT topic, kafka_partition, kafka_offset, epoch_us(kafka_ts), value")
+    out = []
+    for topic, part, off, ts_us, value in rows:
+        ev, reason = ref.parse(ref.repair(value))
+        if reason is None:
+            out.append(((topic, part, off), ts_us, ev))
+    return out
+
+
+def test_late_events_and_quantiles_match_brute_force(spark, sf001):
+    per_hour: dict[int, list[float]] = {}
+    for _, ts_us, ev in _accepted_feed(sf001):
+        if ev[0] > 0:
+            hour = ts_us // 3_600_000_000 * 3600
+            per_hour.setdefault(hour, []).append((ts_us - ev[0] * 1_000_000) / 1e6)
+    late = {int(r.hour.timestamp()): r for r in jobs.late_event_counts(spark, sf001).collect()}
+    assert late.keys() == per_hour.keys()
+    for hour, delays in per_hour.items():
+        r = late[hour]
+        assert r.events == len(delays)
+        assert r.late == sum(math.floor(d) > 120 for d in delays)
+        assert r.max_delay_seconds == max(math.floor(d) for d in delays)
+    quant = {int(r.hour.timestamp()): r for r in jobs.arrival_delay_quantiles(spark, sf001).collect()}
+    for hour, delays in per_hour.items():
+        ordered = sorted(delays)
+        n = len(ordered)
+        for q, value in ((0.5, quant[hour].p50), (0.9, quant[hour].p90), (0.99, quant[hour].p99)):
+            assert any(abs(v - value) < 1e-6 for v in ordered)
+            lo = bisect.bisect_left(ordered, value - 1e-6)
+            hi = bisect.bisect_right(ordered, value + 1e-6)
+            assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1
+
+
+def test_repeated_events_match_brute_force(spark, sf001):
+    groups: dict[tuple, list[str]] = {}
+    for pos, _, ev in _accepted_feed(sf001):
+        groups.setdefault(ev, []).append(pos[0])
+    expected = {(*ev, len(t), len(set(t))) for ev, t in groups.items() if len(t) > 1}
+    got = {tuple(r) for r in jobs.repeated_events_in_feed(spark, sf001).collect()}
+    assert got == expected
