@@ -30,7 +30,7 @@ def _lines(whole: DataFrame) -> DataFrame:
 
 def read_log_folder(spark: SparkSession, path: str) -> DataFrame:
     """Every line of every file in a folder, with file name and line number."""
-    whole = spark.read.schema(LOG_LINE).option("wholetext", "true").text(path)
+    whole = spark.read.format("text").schema(LOG_LINE).option("wholetext", "true").load(path)
     return _lines(whole)
 
 
@@ -41,7 +41,7 @@ def stream_log_folder(spark: SparkSession, path: str,
     The query's checkpoint records the files already read, so a restart
     reads no file twice.
     """
-    r = spark.readStream.schema(LOG_LINE).option("wholetext", "true")
+    r = spark.readStream.format("text").schema(LOG_LINE).option("wholetext", "true")
     if max_files_per_trigger is not None:
         r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return _lines(r.text(path))
+    return _lines(r.load(path))
