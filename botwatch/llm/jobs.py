@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from botwatch.llm import quality_rules
+from botwatch.llm import (
+    chat_format,
+    compression_classifier,
+    license_scan,
+    piece_sampling,
+    quality_rules,
+    source_mixing,
+    topk_search,
+)
 from botwatch.session import table_path
 
 
@@ -17,3 +25,50 @@ def quality_rule_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
                        "n_repeat_words", (~quality_rules.passes("base")).alias("base_failed"),
                        quality_rules.passes("v2").alias("kept"), "n_lines", "n_capitals",
                        "failed_rules")
+
+
+def compression_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, learned from two thirds of the labelled ones.
+
+    Rows whose id has a CRC-32 remainder of 1 by 3 are held out to measure
+    the score and never teach it.
+    """
+    docs = spark.read.parquet(table_path(data_dir, "documents"))
+    labels = spark.read.parquet(table_path(data_dir, "labels")).select("doc_id", "quality")
+    held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 1,
+                          F.lit(False))
+    labelled = docs.where(~held_out).select("doc_id", "text").join(labels, "doc_id")
+    scores = compression_classifier.score(docs, compression_classifier.train(labelled))
+    return scores.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 best other vectors for every vector whose id is divisible by 20."""
+    vectors = spark.read.parquet(table_path(data_dir, "embeddings"))
+    return topk_search.search(vectors, F.col("vec_id") % 20 == 0, k=20)
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Format conversations (conv_id, turn, role, text) and digest what reads back from them."""
+    turns = conversations.select("conv_id", "turn", "role",
+                                 chat_format.text_part(F.col("text")).alias("parts"))
+    return chat_format.digest_conversations(chat_format.format_turns(turns))
+
+
+def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One sampled segmentation of every document into vocabulary pieces."""
+    docs = spark.read.parquet(table_path(data_dir, "documents"))
+    return piece_sampling.encode(docs, piece_sampling.read_vocabulary())
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place of every document in a mixture that favours small sources."""
+    docs = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "source")
+    return source_mixing.mix(docs).select("row.*", "block", "slot", "place", "weight")
+
+
+def file_licenses(files: DataFrame) -> DataFrame:
+    """License of every file (doc_id, path, text), its own or inherited from a folder above."""
+    return license_scan.scan(files).select("row.doc_id", "row.path", "own_license", "score",
+                                           "license", "inherited_from")
