@@ -11,6 +11,7 @@ from botwatch.llm import (
     license_scan,
     piece_sampling,
     quality_rules,
+    repeated_text,
     source_mixing,
     topk_search,
 )
@@ -72,3 +73,10 @@ def file_licenses(files: DataFrame) -> DataFrame:
     """License of every file (doc_id, path, text), its own or inherited from a folder above."""
     return license_scan.scan(files).select("row.doc_id", "row.path", "own_license", "score",
                                            "license", "inherited_from")
+
+
+def repeated_text_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses when strings of 200 bytes found elsewhere too are removed."""
+    docs = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text")
+    return repeated_text.report(docs).select("row.doc_id", "n_bytes", "n_removed", "n_spans",
+                                             "kept_sha256")
