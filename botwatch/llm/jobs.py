@@ -9,6 +9,8 @@ from botwatch.llm import (
     chat_format,
     compression_classifier,
     license_scan,
+    maxent_lm,
+    ngram_join,
     piece_sampling,
     quality_rules,
     repeated_text,
@@ -36,8 +38,7 @@ def compression_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = spark.read.parquet(table_path(data_dir, "documents"))
     labels = spark.read.parquet(table_path(data_dir, "labels")).select("doc_id", "quality")
-    held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 1,
-                          F.lit(False))
+    held_out = maxent_lm.by_remainder(F.col("doc_id"), 3, 1)
     labelled = docs.where(~held_out).select("doc_id", "text").join(labels, "doc_id")
     scores = compression_classifier.score(docs, compression_classifier.train(labelled))
     return scores.select("doc_id", held_out.alias("held_out"), "score",
@@ -80,3 +81,18 @@ def repeated_text_report(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text")
     return repeated_text.report(docs).select("row.doc_id", "n_bytes", "n_removed", "n_spans",
                                              "kept_sha256")
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class of near-duplicates and number of similar documents, for every document."""
+    return ngram_join.near_duplicates(spark.read.parquet(table_path(data_dir, "documents")))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unigram and model score of every document; one in seven is held out of the training."""
+    docs = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text")
+    held_out = maxent_lm.by_remainder(F.col("doc_id"), 7, 2)
+    model = maxent_lm.train(docs.where(~held_out))
+    return maxent_lm.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score",
+        "score")

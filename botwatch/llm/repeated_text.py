@@ -33,6 +33,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from botwatch.llm.fingerprints import Fingerprints, U, mixed_bits, text_buffers
 from botwatch.llm.membership import key_bits, may_hold
 from botwatch.llm.tables import stored
 
@@ -40,48 +41,6 @@ LENGTH = 200
 SPREAD = 90
 HASHED = 20  # 2 * SPREAD - 1 + HASHED must not exceed LENGTH
 CORE = LENGTH - SPREAD + 1
-GROUP_BYTES = 2_000_000
-
-U = np.uint64
-
-
-def _mix(x: np.ndarray) -> np.ndarray:
-    """A 64-bit finalizer: nearby numbers become unrelated ones."""
-    x = (x ^ (x >> U(30))) * U(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> U(27))) * U(0x94D049BB133111EB)
-    return x ^ (x >> U(31))
-
-
-class Fingerprints:
-    """64-bit fingerprints of any substring of a buffer, from running sums.
-
-    A byte's random number times a power of an odd factor, summed; dividing
-    by the power at the start makes equal strings equal wherever they stand.
-    """
-
-    FACTORS = (0xD6E8FEB86659FD93, 0xA0761D6478BD642F)
-    powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-
-    def __init__(self, data: np.ndarray, which: int):
-        factor = self.FACTORS[which]
-        if which not in self.powers or len(self.powers[which][0]) <= len(data):
-            n = max(len(data) + 1, GROUP_BYTES + 1)
-            inverse = pow(factor, -1, 1 << 64)
-            self.powers[which] = tuple(
-                np.cumprod(np.r_[U(1), np.full(n, f, U)]) for f in (factor, inverse))
-        up, self.down = self.powers[which]
-        numbers = _mix(np.arange(1, 257, dtype=U) * U(factor))
-        self.sums = np.zeros(len(data) + 1, U)
-        np.cumsum(numbers[data] * up[:len(data)], out=self.sums[1:])
-
-    def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return _mix((self.sums[end] - self.sums[start]) * self.down[start])
-
-    def every(self, size: int) -> np.ndarray:
-        """Fingerprints of all substrings of one size."""
-        n = len(self.sums) - size
-        return _mix((self.sums[size:] - self.sums[:n]) * self.down[:n])
-
 
 def _smallest(x: np.ndarray, width: int) -> np.ndarray:
     """Smallest value of every ``width`` neighbours, by doubling."""
@@ -116,28 +75,16 @@ def sampled(data: np.ndarray, offsets: np.ndarray):
     at, text, first, last = at[some], text[some], first[some], last[some]
     name = hashes.of(at, at + CORE)
     joint = Fingerprints(data, 1).of(first, last + LENGTH)
-    joint = _mix(joint + (at - first).astype(U) * U(1 << 20) + (last - first).astype(U))
+    joint = mixed_bits(joint + (at - first).astype(U) * U(1 << 20) + (last - first).astype(U))
     return text, at, first, last, name, joint
 
 
-def _buffers(column: pa.Array):
-    """UTF-8 bytes of consecutive texts in slices of about GROUP_BYTES: (first row, data, offsets)."""
-    column = column.fill_null("").cast(pa.large_string())
-    offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset:][:len(column) + 1]
-    data = np.frombuffer(column.buffers()[2] or b"", np.uint8)
-    lo = 0
-    while lo < len(column):
-        hi = max(lo + 1, int(np.searchsorted(offsets, offsets[lo] + GROUP_BYTES, "right")) - 1)
-        yield lo, data[offsets[lo]:offsets[hi]], offsets[lo:hi + 1] - offsets[lo]
-        lo = hi
-
-
 def _names(texts: DataFrame) -> DataFrame:
     """Names of all sampled suffixes that occur more than once."""
 
     def run(batches):
         for batch in batches:
-            for _, data, offsets in _buffers(batch.column(0)):
+            for _, data, offsets in text_buffers(batch.column(0)):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(sampled(data, offsets)[4].view(np.int64))], ["name"])
 
@@ -157,7 +104,7 @@ def repeated_starts(texts: DataFrame) -> DataFrame:
     def suffixes(batches):
         for batch in batches:
             keys = batch.column(0).to_numpy()
-            for lo, data, offsets in _buffers(batch.column(1)):
+            for lo, data, offsets in text_buffers(batch.column(1)):
                 text, at, first, last, name, joint = sampled(data, offsets)
                 use = may_hold(again.value, name)
                 text = text[use]
@@ -196,7 +143,7 @@ def repeated_starts(texts: DataFrame) -> DataFrame:
                 start = (np.repeat(first - np.r_[0, np.cumsum(size)[:-1]], size)
                          + np.arange(size.sum()))
                 own = Fingerprints(data, 1).of(start, start + LENGTH)
-                own = _mix(own + (np.repeat(at, size) - start).astype(U))
+                own = mixed_bits(own + (np.repeat(at, size) - start).astype(U))
                 yield pa.RecordBatch.from_pydict({
                     "name": np.repeat(name, size), "own": own.view(np.int64),
                     "alone": np.repeat(alone, size), "key": np.full(len(own), keys[row]),
