@@ -134,8 +134,13 @@ def passes(policy: str, bits: str = "failed_rules") -> Column:
 
 
 def keep_passing(docs: DataFrame, policy: str = "v2", text_col: str = "text") -> DataFrame:
-    """The documents that pass a policy, with all their columns."""
-    return _with_bits(docs, text_col).where(passes(policy)).select("row.*")
+    """The documents that pass a policy, with all their columns.
+
+    Rows are dropped by a generator: the optimizer would copy a filter's
+    condition, measurements and all, below every step that they build on.
+    """
+    kept = F.when(passes(policy), F.array("row"))
+    return _with_bits(docs, text_col).select(F.inline(kept))
 
 
 def ablations(rows: DataFrame, policy: str) -> DataFrame:
