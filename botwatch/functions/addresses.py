@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 _OCTET = r"(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 
 # Dotted IPv4: four decimal numbers 0 to 255 joined by dots, nothing else.
-IPV4_PATTERN = rf"^({_OCTET}\.){{3}}{_OCTET}$"
+IPV4_PATTERN = rf"^({_OCTET}\.){{3}}{_OCTET}\z"
 
 _H = "[0-9a-fA-F]{1,4}"
 # IPv6 text forms 1 (eight hex groups) and 2 (one '::' standing for zero
@@ -29,7 +29,7 @@ IPV6_PATTERN = "^(" + "|".join([
     rf"({_H}:){{1,2}}(:{_H}){{1,5}}",
     rf"{_H}:(:{_H}){{1,6}}",
     rf":((:{_H}){{1,7}}|:)",
-]) + ")$"
+]) + r")\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -22,7 +22,8 @@ message that cannot be accepted, the reason:
 
 Everything is one ``from_json`` call reading each member as a VARIANT, so
 the parser can tell a string from a number or a nested object without any
-Python code.
+Python code.  A VARIANT holds a number's value only; its text is taken from
+the message.
 """
 
 from __future__ import annotations
@@ -49,6 +50,9 @@ _NUMBER_TEXT = r"^\s*-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\s*$"
 _RAW_SCHEMA = ("unix_time variant, category_id variant, ip variant, type variant, "
                "_corrupt string")
 
+# A number without an exponent: its whole part is cut off as text, so no digit is rounded.
+_PLAIN_NUMBER = r"^\s*(-?[0-9]+)(\.[0-9]+)?\s*$"
+
 # Strict JSON: the lenient defaults of Spark's reader would accept single
 # quotes and bare NaN, which partners' messages must not contain.
 _JSON_OPTIONS = {
@@ -104,14 +108,31 @@ def _is_nested(v: Column) -> Column:
     return F.coalesce(k.startswith("OBJECT") | k.startswith("ARRAY"), F.lit(False))
 
 
-def _member_text(v: Column) -> Column:
-    """A string member as is, a number or boolean as its JSON text, null when null."""
-    return F.when(v.isNull() | (_kind(v) == "VOID"), F.lit(None).cast("string")) \
-        .otherwise(v.cast("string"))
+def _member_text(v: Column, name: str, message: Column) -> Column:
+    """A string member as is, a number or boolean as its JSON text, null when null.
+
+    Text members of a repaired message hold no quote, so the quoted name
+    followed by a number can only be the member itself.
+    """
+    sent = F.regexp_extract(message, rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    return (F.when(v.isNull() | (_kind(v) == "VOID"), F.lit(None).cast("string"))
+            .when((_kind(v) != "STRING") & (sent != ""), sent).otherwise(v.cast("string")))
+
+
+def read(text: Column | str) -> Column:
+    """The members of a repaired message, read but not yet judged; ``event`` takes the result."""
+    t = _col(text)
+    return F.struct(F.from_json(t, _RAW_SCHEMA, _JSON_OPTIONS).alias("raw"),
+                    t.alias("message"), F.json_object_keys(t).alias("keys"))
 
 
 def parse(text: Column | str) -> Column:
-    """Parse repaired message text into an event struct with a reject reason.
+    """Parse repaired message text in one expression: ``event`` of what ``read`` gives."""
+    return event(read(text))
+
+
+def event(members: Column) -> Column:
+    """Turn the members of a message into an event struct with a reject reason.
 
     Fields: ``unix_time`` (BIGINT, 0 when missing or null; a fraction is
     truncated toward zero), ``category``, ``ip``, ``type`` (STRING, null when
@@ -120,22 +141,22 @@ def parse(text: Column | str) -> Column:
     for a rejected message.  Surrounding white space and anything after the
     first complete JSON value are ignored.
     """
-    t = _col(text)
-    raw = F.from_json(t, _RAW_SCHEMA, _JSON_OPTIONS)
+    raw, message, keys = members["raw"], members["message"], members["keys"]
     malformed = raw.isNull() | raw["_corrupt"].isNotNull()
-    keys = F.json_object_keys(t)
     unknown = F.coalesce(
         F.exists(keys, lambda k: ~k.isin(*EVENT_MEMBERS)), F.lit(False))
 
     ut = raw["unix_time"]
     ut_kind = _kind(ut)
-    ut_text = ut.cast("string")
+    ut_text = _member_text(ut, "unix_time", message)
     ut_missing = ut.isNull() | (ut_kind == "VOID")
     ut_numeric = (ut_kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
                   | ut_kind.startswith("DECIMAL")
                   | ((ut_kind == "STRING") & ut_text.rlike(_NUMBER_TEXT)))
     dec = F.when(ut_numeric, ut_text.try_cast("decimal(38,9)"))
-    whole = dec.try_cast("bigint")
+    whole = F.when(ut_text.rlike(_PLAIN_NUMBER),
+                   F.regexp_extract(ut_text, _PLAIN_NUMBER, 1).try_cast("bigint")).otherwise(
+        dec.try_cast("bigint"))
     time_ok = ut_missing | F.coalesce(whole.between(MIN_SECONDS, MAX_SECONDS), F.lit(False))
     unix_time = F.when(ut_missing, F.lit(0).cast("bigint")).otherwise(whole)
 
@@ -148,9 +169,9 @@ def parse(text: Column | str) -> Column:
     ut_out = F.when(ok, unix_time)
     return F.struct(
         ut_out.alias("unix_time"),
-        F.when(ok, _member_text(cat)).alias("category"),
-        F.when(ok, _member_text(ip)).alias("ip"),
-        F.when(ok, _member_text(typ)).alias("type"),
+        F.when(ok, _member_text(cat, "category_id", message)).alias("category"),
+        F.when(ok, _member_text(ip, "ip", message)).alias("ip"),
+        F.when(ok, _member_text(typ, "type", message)).alias("type"),
         F.timestamp_seconds(ut_out).alias("event_time"),
         reason.alias("reason"),
     )

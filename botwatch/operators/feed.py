@@ -33,8 +33,14 @@ def repaired(feed: DataFrame) -> DataFrame:
 
 
 def parsed(rows: DataFrame, text: str = "value", keep: Sequence[str] = POSITION) -> DataFrame:
-    """Rows with the parse result struct ``p`` of their repaired text."""
-    return rows.select(*keep, text, messages.parse(messages.repair(text)).alias("p"))
+    """Rows with the parse result struct ``p`` of their repaired text.
+
+    The members are read in a generator of one row: the optimizer would
+    copy a plain column's JSON reading into every field taken from it.
+    """
+    once = F.explode(F.array(messages.read(messages.repair(text)))).alias("_members")
+    return rows.select(*keep, text, once).select(
+        *keep, text, messages.event(F.col("_members")).alias("p"))
 
 
 def accepted(parsed_rows: DataFrame, keep: Sequence[str] = POSITION) -> DataFrame:

@@ -1,7 +1,8 @@
 """Ranks over whole DataFrames and top-k per group.
 
 A global rank must not gather every row in one task.  ``global_rank``
-range-partitions the rows by the sort order, numbers each partition
+range-partitions the rows by the sort order once, keeps them with their
+partition number in the shared checkpoint folder, numbers each partition
 locally, and adds the row counts of the partitions before it, which is a
 table with one row per partition.
 """
@@ -13,12 +14,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from botwatch.session import shared_dir
+
 
 def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
     """Add a 1-based position in ``order``; the order must be total to be deterministic."""
     spark = df.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(parts, *order).withColumn("_part", F.spark_partition_id())
+    # Range boundaries are sampled anew by every plan that partitions: both uses below must read one result.
+    shared_dir(spark)
+    ranged = (df.repartitionByRange(parts, *order).withColumn("_part", F.spark_partition_id())
+              .checkpoint())
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))

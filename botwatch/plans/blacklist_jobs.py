@@ -155,12 +155,15 @@ def _namespace(path: str) -> str:
 
 
 def event_store_clear(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill a catalog copy of the event store, clear it, and read it: no rows, same schema."""
+    """Fill a catalog copy of the event store, clear it, and read it: no rows, same schema.
+
+    The copy is not partitioned: it is cleared as a whole, never by batch.
+    """
     location = run_dir(spark, "catalog")
     ns = _namespace(location)
-    storage.create_catalog(spark, ns, location)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {ns} LOCATION '{location}'")
     table = f"{ns}.{storage.EVENT_STORE_TABLE}"
-    storage.insert_batches(event_store(spark, data_dir), table)
+    event_store(spark, data_dir).write.format("parquet").saveAsTable(table)
     storage.clear_table(spark, table)
     return spark.table(table).select(*schemas.EVENT_STORE.fieldNames())
 

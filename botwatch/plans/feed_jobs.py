@@ -116,7 +116,7 @@ def feed_to_event_store(spark: SparkSession, data_dir: str) -> DataFrame:
     last = events.agg(F.max("batch_id")).first()[0]
     if last is not None:
         storage.append_batches(events.where(F.col("batch_id") == last), f"{base}/events")
-    return spark.read.parquet(f"{base}/events").select(*STORE_COLUMNS)
+    return spark.read.schema(events.schema).parquet(f"{base}/events").select(*STORE_COLUMNS)
 
 
 BOT_LOG_COLUMNS = ["ip", "events", "categories", "view_click_ratio", "views", "clicks"]

@@ -357,7 +357,7 @@ def accumulating_bots(spark: SparkSession, data_dir: str) -> DataFrame:
     found = accumulate.accumulating_bots(event_store(spark, data_dir), DEFAULT_RULES)
     path = run_dir(spark, "accumulating-bots")
     storage.append_detections(found, path)
-    return spark.read.parquet(path).select(*accumulate.ACCUMULATED_COLUMNS)
+    return spark.read.schema(found.schema).parquet(path).select(*accumulate.ACCUMULATED_COLUMNS)
 
 RULE_SET_SWEEP_SQL = """
 WITH w AS (

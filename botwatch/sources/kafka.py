@@ -31,6 +31,9 @@ def read_topic(spark: SparkSession, bootstrap_servers: str, topic: str,
                stream: bool = True, options: dict[str, str] | None = None) -> DataFrame:
     """Subscribe to a topic with the source's own options and return records.
 
+    Records that aged out of the topic before they were read fail the query
+    instead of being skipped.
+
     ``starting_offsets`` is ``earliest``, ``latest`` or the JSON that
     ``starting_offsets_json`` builds.  In a stream the query checkpoint, not
     this option, decides where a restart continues.
@@ -40,7 +43,7 @@ def read_topic(spark: SparkSession, bootstrap_servers: str, topic: str,
          .option("kafka.bootstrap.servers", bootstrap_servers)
          .option("subscribe", topic)
          .option("startingOffsets", starting_offsets)
-         .option("failOnDataLoss", "false"))
+         .option("failOnDataLoss", "true"))
     if max_offsets_per_trigger is not None and stream:
         r = r.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     for k, v in (options or {}).items():
@@ -48,28 +51,36 @@ def read_topic(spark: SparkSession, bootstrap_servers: str, topic: str,
     return kafka_records(r.load())
 
 
-def starting_offsets_json(resume: DataFrame) -> str:
+def starting_offsets_json(resume: DataFrame, partitions: int = 0) -> str:
     """Kafka ``startingOffsets`` JSON from (topic, kafka_partition, resume_offset) rows.
 
+    The connector wants every partition of a topic named: of the first
+    ``partitions`` ones, those without a commit start at their earliest record.
+
     The table has one row per committed partition, so it is small by
     construction and read on the driver.
     """
     offsets: dict[str, dict[str, int]] = {}
     for r in resume.select("topic", "kafka_partition", "resume_offset").collect():
         offsets.setdefault(r.topic, {})[str(r.kafka_partition)] = int(r.resume_offset)
+    for known in offsets.values():
+        for p in range(partitions):
+            known.setdefault(str(p), -2)
     return json.dumps(offsets)
 
 
 def read_topic_from_commits(spark: SparkSession, bootstrap_servers: str, topic: str,
-                            resume: DataFrame, stream: bool = False,
+                            resume: DataFrame, stream: bool = False, partitions: int = 0,
                             options: dict[str, str] | None = None) -> DataFrame:
     """Read a topic from a consumer group's resume offsets.
 
     ``resume`` holds (topic, kafka_partition, resume_offset) rows, such as
-    ``botwatch.operators.feed.resume_offsets`` returns.  A stream restarted
+    ``botwatch.operators.feed.resume_offsets`` returns, and ``partitions`` is
+    the topic's number of partitions.  A stream restarted
     from its own checkpoint ignores these offsets and continues where the
     checkpoint says, after the last batch its sink committed.
     """
     return read_topic(spark, bootstrap_servers, topic,
-                      starting_offsets=starting_offsets_json(resume.where(F.col("topic") == topic)),
+                      starting_offsets=starting_offsets_json(resume.where(F.col("topic") == topic),
+                                                              partitions),
                       stream=stream, options=options)

@@ -22,9 +22,9 @@ def append_batches(df: DataFrame, path: str, partition_col: str = "batch_id") ->
 
     Appending a batch a second time therefore leaves the store unchanged,
     and copies of an event under different keys all survive.  Rows are
-    clustered by batch first, so each batch is one file written by one task.
+    clustered by batch first; adaptive execution splits a batch too large for one task.
     """
-    (df.repartition(partition_col).write.mode("overwrite")
+    (df.hint("rebalance", partition_col).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col)
      .parquet(path))
@@ -114,7 +114,7 @@ def insert_batches(df: DataFrame, table: str) -> None:
     prior = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        df.select(*cols).repartition("batch_id").write.insertInto(table, overwrite=True)
+        df.select(*cols).hint("rebalance", "batch_id").write.insertInto(table, overwrite=True)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", prior)
 

@@ -122,3 +122,21 @@ def test_serialize_key_order_and_nulls(spark):
                                "unix_time bigint, category string, ip string, type string")
     assert df.select(messages.serialize()).first()[0] == \
         '{"ip":"10.0.0.1","type":"vi\\"ew","unix_time":7,"category_id":null}'
+
+
+def test_numbers_keep_their_text_and_times_are_cut(spark):
+    # Made-up messages with numbers that a double or a rounding cast would change.
+    cases = [('{"unix_time":1700000000.9999999999,"category_id":1.50}', 1700000000, "1.50"),
+             ('{"unix_time":"-1.9","category_id":7.0}', -1, "7.0"),
+             ('{"unix_time":5,"category_id":1e3}', 5, "1e3"),
+             ('{"unix_time":5,"category_id":true}', 5, "true")]
+    df = spark.createDataFrame([(c[0],) for c in cases], "value string").coalesce(1)
+    got = df.select(messages.parse("value").alias("p")).select("p.unix_time", "p.category").collect()
+    assert [tuple(r) for r in got] == [c[1:] for c in cases]
+
+
+def test_each_message_is_read_once(spark, sf0001):
+    from botwatch.plans import feed_jobs
+
+    plan = feed_jobs.parse_events(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert 1 <= plan.count("from_json") <= 2

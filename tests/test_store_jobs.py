@@ -70,3 +70,24 @@ def test_event_count_quantiles_within_rank_error(spark, sf001):
         hi = bisect.bisect_right(population, r.value)
         target = r.q * n
         assert lo - 0.001 * n <= target <= hi + 0.001 * n, (r.q, r.value)
+
+
+def test_ranks_are_whole_over_many_partitions(spark):
+    from pyspark.sql import functions as F
+
+    from botwatch.operators.ranking import global_rank
+
+    n = 60_000
+    df = spark.range(n, numPartitions=7).select(
+        "id", (F.xxhash64("id") % 1000).alias("v"), F.rpad(F.lit("x"), 50, "y").alias("more"))
+    rows = global_rank(df, [F.desc("v"), F.col("id")]).collect()
+    rows.sort(key=lambda r: r["rank"])
+    assert [r["rank"] for r in rows] == list(range(1, n + 1))
+    assert [(-r.v, r.id) for r in rows] == sorted((-r.v, r.id) for r in rows)
+
+
+def test_an_address_with_a_line_break_is_malformed(spark):
+    from botwatch.functions.addresses import is_ipv4
+
+    df = spark.createDataFrame([("10.0.0.1",), ("10.0.0.1\n",)], "ip string").coalesce(1)
+    assert [r[0] for r in df.select(is_ipv4("ip")).collect()] == [True, False]
