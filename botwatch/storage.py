@@ -17,14 +17,25 @@ from pyspark.sql import types as T
 from botwatch import schemas
 
 
+# Rows that one task writes for one batch.
+FILE_ROWS = 5_000_000
+
+
+def by_batch(df: DataFrame, partition_col: str) -> DataFrame:
+    """Cluster rows by batch; batches of more than ``FILE_ROWS`` rows go to several tasks."""
+    largest = df.groupBy(partition_col).count().agg(F.max("count")).first()[0] or 0
+    files = max(1, -(-largest // FILE_ROWS))
+    return df.repartition(partition_col, F.pmod(F.xxhash64(*df.columns), F.lit(files)))
+
+
 def append_batches(df: DataFrame, path: str, partition_col: str = "batch_id") -> None:
     """Write the rows of each batch into its partition, replacing that partition only.
 
     Appending a batch a second time therefore leaves the store unchanged,
     and copies of an event under different keys all survive.  Rows are
-    clustered by batch first; adaptive execution splits a batch too large for one task.
+    clustered by batch first, so a batch is a few large files.
     """
-    (df.hint("rebalance", partition_col).write.mode("overwrite")
+    (by_batch(df, partition_col).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col)
      .parquet(path))
@@ -114,7 +125,7 @@ def insert_batches(df: DataFrame, table: str) -> None:
     prior = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        df.select(*cols).hint("rebalance", "batch_id").write.insertInto(table, overwrite=True)
+        by_batch(df.select(*cols), "batch_id").write.insertInto(table, overwrite=True)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", prior)
 
