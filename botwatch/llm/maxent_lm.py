@@ -35,10 +35,10 @@ from botwatch.llm.tables import stored
 HEAD = 1 << 19  # words whose counts are broadcast
 NAMED = 1 << 15  # words with a class and a context feature of their own
 ANCHORS, SIGNS = 256, 16
-CLUSTERS, BINS = 9, 7
+CLUSTERS, BINS = 6, 5
 CLASSES = CLUSTERS * BINS + 1
-TEMPLATES, BUCKETS = 4, 1 << 14
-BATCH = 1 << 15
+TEMPLATES, BUCKETS = 4, 1 << 13
+BATCH = 1 << 16
 STEP, CALM = 0.5, 4.0
 END = U(0x656E64)
 
@@ -137,12 +137,13 @@ def _company(texts: DataFrame, words: Words) -> np.ndarray:
     def run(batches):
         total = np.zeros((NAMED + 1) * ANCHORS)
         for batch in batches:
+            beside = [np.zeros(0, np.int64)]
             for _, data, offsets in text_buffers(batch.column(0)):
-                tokens, _ = tokens_of(data, offsets)
-                rank = ranks[words.find(tokens)]
+                rank = ranks[words.find(tokens_of(data, offsets)[0])]
                 for a, b in ((rank[1:], rank[:-1]), (rank[:-1], rank[1:])):
                     use = b < ANCHORS
-                    total += np.bincount(a[use] * ANCHORS + b[use], minlength=len(total))
+                    beside.append(a[use] * ANCHORS + b[use])
+            total += np.bincount(np.concatenate(beside), minlength=len(total))
         yield _pieces(total.reshape(-1, ANCHORS)[:NAMED] @ signs[:ANCHORS])
 
     return _summed(texts.mapInArrow(run, "piece int, cells binary"), (NAMED, SIGNS))
@@ -204,9 +205,8 @@ def _learned(texts: DataFrame, words: Words, prior: np.ndarray) -> np.ndarray:
                         mine = slice(t * BUCKETS, (t + 1) * BUCKETS)
                         bucket = f[:, t] - t * BUCKETS
                         rate = STEP / (np.bincount(bucket, minlength=BUCKETS) + CALM)
-                        for c in range(CLASSES):
-                            weights[mine, c] += rate * CLASSES ** 0.5 * np.bincount(
-                                bucket, by_class[c], BUCKETS)
+                        sums = np.stack([np.bincount(bucket, s, BUCKETS) for s in by_class])
+                        weights[mine] += (sums * (rate * CLASSES ** 0.5)).T
                 seen += len(at)
         yield _pieces(np.r_[(weights * seen).reshape(-1), float(seen)])
 
@@ -215,14 +215,33 @@ def _learned(texts: DataFrame, words: Words, prior: np.ndarray) -> np.ndarray:
     return total[:-1].reshape(-1, CLASSES) / max(1.0, float(total[-1]))
 
 
+def _most_frequent(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Fingerprints and counts of at most HEAD words, the most frequent first.
+
+    A histogram over logarithmic bins of the counts gives the smallest count
+    to ask for, so no task sends more than its own share of the words.
+    """
+    level = F.floor(F.log(F.col("n").cast("double")) * 16)
+    bins = sorted(counts.groupBy(level.alias("level")).count().collect(), reverse=True)
+    least, words = None, 0
+    for level_of, size in bins:
+        if words + size > HEAD:
+            break
+        least, words = level_of, words + size
+    if least is None:
+        return np.zeros(0, U), np.zeros(0, np.int64)
+    top = counts.where(level >= least).select("word", "n").toArrow()
+    keys, n = top["word"].to_numpy().view(np.uint64), top["n"].to_numpy()
+    order = np.lexsort((keys, -n))
+    return keys[order], n[order]
+
+
 def train(texts: DataFrame, text_col: str = "text") -> LanguageModel:
     """Count the words of all texts, form classes and learn the weights."""
     texts = texts.select(F.col(text_col).alias("text"))
     counts = stored(_counted(texts), "word-counts")
     total, vocabulary = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(HEAD).toPandas()
-    keys = top["word"].to_numpy(np.int64).view(np.uint64)
-    n = top["n"].to_numpy(np.int64)
+    keys, n = _most_frequent(counts)
     order = np.argsort(keys)
     ranks = np.minimum(np.arange(len(keys)), NAMED)[order]
     words = Words(keys[order], n[order], ranks, np.full(len(keys), CLASSES - 1), np.zeros(CLASSES))
