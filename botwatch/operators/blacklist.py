@@ -60,6 +60,11 @@ def latest_per_ip(log: DataFrame) -> DataFrame:
     return latest.select("ip", *[F.col(f"r.{c}").alias(c) for c in cols])
 
 
+def upserted(table: DataFrame, writes: DataFrame) -> DataFrame:
+    """A table keyed by IP after more writes; writing a row again changes nothing."""
+    return latest_per_ip(table.unionByName(writes))
+
+
 def keyed(log: DataFrame, ttl: timedelta = DEFAULT_TTL) -> DataFrame:
     """Keyed blacklist without expiry: each IP's last write, with its expiry time."""
     return with_expiry(latest_per_ip(log), ttl).select(*KEYED_COLUMNS)

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from botwatch.functions import messages
 from botwatch.functions.times import hour_of, tick_of
-from botwatch.operators.joins import broadcast_if_small
 
 POSITION = ["topic", "kafka_partition", "kafka_offset"]
 LINE = ["file_name", "line_no"]
@@ -227,14 +226,12 @@ def resume_offsets(commits: DataFrame, group_id: str) -> DataFrame:
         "topic", "kafka_partition", F.col("committed_offset").alias("resume_offset"))
 
 
-def pending_records(feed: DataFrame, commits: DataFrame, group_id: str) -> DataFrame:
-    """Records a group still has to process: at or after its resume offset, each once.
+def pending(feed: DataFrame, commits: DataFrame, group_id: str) -> DataFrame:
+    """Records a group still has to process: at or after ``resumed_from``, each once.
 
-    Partitions without a commit by the group contribute nothing.  The resume
-    table has one row per committed partition; it is broadcast when its
-    counted size allows.
+    Partitions without a commit by the group contribute nothing.
     """
-    start = resume_offsets(commits, group_id)
-    todo = records(feed).join(broadcast_if_small(start), ["topic", "kafka_partition"])
-    return todo.where(F.col("kafka_offset") >= F.col("resume_offset")).select(
-        *POSITION, "kafka_ts", "value")
+    start = resume_offsets(commits, group_id).withColumnRenamed("resume_offset", "resumed_from")
+    todo = feed.join(start, ["topic", "kafka_partition"])
+    return records(todo.where(F.col("kafka_offset") >= F.col("resumed_from"))).select(
+        *POSITION, "kafka_ts", "value", "resumed_from")

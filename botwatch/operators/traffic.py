@@ -128,3 +128,32 @@ def store_batch_stats(events: DataFrame, late_seconds: int = 120) -> DataFrame:
                     F.timestamp_seconds("_min").alias("min_event_time"),
                     F.timestamp_seconds("_max").alias("max_event_time"),
                     "late_rows", "untimed_rows"))
+
+
+def first_copies(events: DataFrame) -> DataFrame:
+    """Each event once: of rows equal in time, category, IP and type, the first stored.
+
+    Rows without a time (0) cannot be told to be copies and all stay.
+    """
+    same = ["unix_time", "category", "ip", "type"]
+    first = (events.where("unix_time <> 0").groupBy(*same)
+             .agg(F.min(F.struct("batch_id", "event_key")).alias("_first"))
+             .select("_first.event_key", "_first.batch_id", *same))
+    return first.unionByName(events.where("unix_time = 0").select(first.columns))
+
+
+def category_spread(events: DataFrame) -> DataFrame:
+    """Per IP and UTC day: events, distinct categories, the top category and its share.
+
+    A missing category counts as one; among equals the smallest text leads
+    and a missing category comes last.
+    """
+    counts = (events.where((F.col("unix_time") > 0) & F.col("ip").isNotNull())
+              .groupBy("ip", day_of_seconds("unix_time").alias("day"), "category")
+              .agg(F.count(F.lit(1)).alias("_n")))
+    lead = F.struct((-F.col("_n")).alias("n"), F.col("category").isNull().alias("none"), "category")
+    return (counts.groupBy("ip", "day")
+            .agg(F.sum("_n").alias("events"), F.count(F.lit(1)).alias("categories"),
+                 F.min(lead).alias("_top"))
+            .select("ip", "day", "events", "categories", F.col("_top.category").alias("top_category"),
+                    (-F.col("_top.n") / F.col("events")).alias("top_share")))

@@ -8,6 +8,8 @@ ties and undecided IP-days have no label.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -15,7 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from botwatch.functions.times import day_of_seconds
+from botwatch.functions.times import day_of_seconds, ts_lit
 from botwatch.operators.profiles import profile
 from botwatch.rules import DEFAULT_RULES, BotRules
 
@@ -79,6 +81,21 @@ def agreement(events: DataFrame, verdicts: DataFrame, rules: BotRules = DEFAULT_
         F.count_if(~pred & pos).alias("fn"), F.count_if(~pred & ~pos).alias("tn"))
 
 
+def releases(blacklisted: DataFrame, verdicts: DataFrame, as_of: datetime) -> DataFrame:
+    """Blacklist entries with their IP's latest ``verdict`` and whether it releases them.
+
+    A human verdict releases an entry written before it; an IP detected again
+    after the verdict stays blocked.
+    """
+    latest = (verdicts.where(F.col("is_bot").isNotNull() & (F.col("reviewed_at") <= ts_lit(as_of)))
+              .groupBy("ip").agg(F.max_by(F.struct("is_bot", "reviewed_at"),
+                                          F.struct("reviewed_at", "review_id")).alias("_v")))
+    freed = (F.col("_v.is_bot") == 0) & (F.col("_v.reviewed_at") > F.col("written_at"))
+    return blacklisted.join(latest, "ip", "left").select(
+        *blacklisted.columns, F.col("_v.is_bot").alias("verdict"),
+        F.coalesce(freed, F.lit(False)).alias("released"))
+
+
 FEATURES = ["f_events", "f_views", "f_clicks", "f_categories", "f_ratio"]
 
 

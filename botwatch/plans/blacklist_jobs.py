@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from botwatch import schemas, storage
-from botwatch.operators import blacklist
+from botwatch.operators import blacklist, traffic
 from botwatch.session import run_dir
 from botwatch.sources.tables import bot_registry, event_store
 
@@ -40,9 +40,20 @@ def blacklist_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def blacklist_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keyed blacklist: per IP the last write; expiry is not applied."""
-    log = _write_log(spark, data_dir, "blacklist-upsert")
-    return blacklist.keyed(log, TTL)
+    """Write the keyed blacklist: per IP the last write; expiry is not applied.
+
+    Each upsert writes the table's next version beside the last one, so
+    readers never see half a table.  The last batch is written twice here to
+    show that a retry changes nothing.
+    """
+    path = run_dir(spark, "blacklist-upsert")
+    log = bot_registry(spark, data_dir)
+    blacklist.latest_per_ip(log).write.parquet(f"{path}/version-1")
+    table = spark.read.schema(log.schema).parquet(f"{path}/version-1")
+    last = log.agg(F.max("batch_id").alias("batch_id"))
+    blacklist.upserted(table, log.join(last, "batch_id", "left_semi")).write.parquet(
+        f"{path}/version-2")
+    return blacklist.keyed(spark.read.schema(log.schema).parquet(f"{path}/version-2"), TTL)
 
 
 def blacklist_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,6 +161,13 @@ def event_store_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage.read_events(spark, path)
 
 
+def event_store_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a new event store in which every timed event counts once, and read it back."""
+    path = run_dir(spark, "event-store-dedup")
+    storage.append_events(traffic.first_copies(event_store(spark, data_dir)), path)
+    return storage.read_events(spark, path)
+
+
 def _namespace(path: str) -> str:
     return "botwatch_" + path.rstrip("/").rsplit("-", 1)[-1][:12]
 
@@ -310,4 +328,10 @@ FROM (SELECT *, row_number() OVER (PARTITION BY ip ORDER BY batch_id, events, ca
 WHERE rn = 1
 """
 EVENT_STORE_APPEND_SQL = "SELECT * FROM event_store"
+EVENT_STORE_DEDUP_SQL = """
+SELECT event_key, batch_id, unix_time, category, ip, type
+FROM (SELECT *, row_number() OVER (PARTITION BY unix_time, category, ip, type
+                                   ORDER BY batch_id, event_key) AS rn FROM event_store)
+WHERE rn = 1 OR unix_time = 0
+"""
 EVENT_STORE_CLEAR_SQL = "SELECT * FROM event_store WHERE false"

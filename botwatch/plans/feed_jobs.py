@@ -11,6 +11,7 @@ from botwatch.operators import feed, profiles
 from botwatch.session import run_dir
 from botwatch.sources.tables import (consumer_offsets, event_store, partner_feed,
                                      partner_files)
+from botwatch.streaming import catch_up
 
 # The partner topic the detector subscribes to.
 PARTNER_TOPIC = "partner-events"
@@ -75,9 +76,30 @@ def out_of_order_commits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records the resume group still has to process after its last commits."""
-    return feed.pending_records(partner_feed(spark, data_dir), consumer_offsets(spark, data_dir),
-                                RESUME_GROUP)
+    """Records the resume group still has to process: written to a sink, then committed."""
+    base = run_dir(spark, "resume")
+    commits = consumer_offsets(spark, data_dir)
+    commits.write.parquet(f"{base}/commits")
+    todo = feed.pending(partner_feed(spark, data_dir), commits, RESUME_GROUP)
+    catch_up.store(todo, f"{base}/records")
+    catch_up.commit(spark, f"{base}/commits", RESUME_GROUP, {"records": f"{base}/records"})
+    return spark.read.schema(todo.schema).parquet(f"{base}/records").select(
+        *feed.POSITION, "kafka_ts", "value")
+
+
+def consumer_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the resume group's pending records into the event store, then commit.
+
+    One row per partition: where the group resumed, the records stored and
+    rejected, and the new position.
+    """
+    base = run_dir(spark, "catch-up")
+    commits = consumer_offsets(spark, data_dir)
+    commits.write.parquet(f"{base}/commits")
+    catch_up.store_events(partner_feed(spark, data_dir), commits, RESUME_GROUP,
+                          f"{base}/events", f"{base}/quarantine")
+    return catch_up.commit(spark, f"{base}/commits", RESUME_GROUP,
+                           {"stored": f"{base}/events", "rejected": f"{base}/quarantine"})
 
 
 def serialize_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -116,6 +116,11 @@ def rule_set_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.rule_set_sweep(event_store(spark, data_dir), settings)
 
 
+def ip_category_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per IP and day, the share of events in its top category."""
+    return traffic.category_spread(event_store(spark, data_dir))
+
+
 def hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly totals of stored events."""
     return traffic.hourly_traffic(event_store(spark, data_dir))
@@ -272,6 +277,17 @@ FROM (SELECT *, row_number() OVER (PARTITION BY window_start
       FROM ({_SLIDING_SQL}) WHERE views >= 1 AND clicks >= 1)
 WHERE rank <= 20
 """
+IP_CATEGORY_SPREAD_SQL = """
+WITH c AS (
+  SELECT ip, DATE '1970-01-01' + CAST(floor(unix_time / 86400) AS INTEGER) AS day, category,
+         count(*) AS n
+  FROM event_store WHERE unix_time > 0 AND ip IS NOT NULL GROUP BY ALL
+), r AS (SELECT *, row_number() OVER (PARTITION BY ip, day ORDER BY n DESC, category NULLS LAST)
+                     AS rn FROM c)
+SELECT ip, day, sum(n)::BIGINT AS events, count(*) AS categories,
+       max(category) FILTER (WHERE rn = 1) AS top_category, max(n)::DOUBLE / sum(n) AS top_share
+FROM r GROUP BY ip, day
+"""
 HOURLY_TRAFFIC_SQL = """
 SELECT to_timestamp(floor(unix_time / 3600) * 3600) AS hour, count(*) AS events,
        count(*) FILTER (WHERE type = 'view') AS views,

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
-from botwatch.operators import verdicts
-from botwatch.sources.tables import event_store, review_verdicts
+from botwatch.operators import blacklist, verdicts
+from botwatch.session import run_dir
+from botwatch.sources.tables import bot_registry, event_store, review_verdicts
+
+# Instant at which verdicts are applied to the blacklist.
+RELEASE_AT = datetime(2026, 3, 10, tzinfo=timezone.utc)
 
 
 def verdict_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +34,18 @@ def learned_rule_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.fit_rule_limits(event_store(spark, data_dir), review_verdicts(spark, data_dir))
 
 
+def verdict_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live blacklist entries, released where analysts judged the IP human since.
+
+    The entries that stay blocked are written as the new blacklist.
+    """
+    live = blacklist.keyed_at(bot_registry(spark, data_dir), RELEASE_AT)
+    judged = verdicts.releases(live, review_verdicts(spark, data_dir), RELEASE_AT)
+    judged.where("not released").select(*blacklist.KEYED_COLUMNS).write.parquet(
+        run_dir(spark, "blacklist-released"))
+    return judged.select("ip", "written_at", "verdict", "released")
+
+
 # Reference SQL (DuckDB, tables as views under their names).
 
 _LABELLED_SQL = """
@@ -54,6 +72,21 @@ SELECT ip, review_day, count(*) FILTER (WHERE is_bot = 1) AS bot_votes,
 FROM review_verdicts GROUP BY ALL
 HAVING count(*) FILTER (WHERE is_bot = 1) >= 1 AND count(*) FILTER (WHERE is_bot = 0) >= 1
 """
+VERDICT_RELEASE_SQL = """
+WITH live AS (
+  SELECT ip, max(written_at) AS written_at FROM bot_registry
+  WHERE written_at <= TIMESTAMPTZ '2026-03-10 00:00:00+00' GROUP BY ip
+  HAVING max(written_at) + INTERVAL 5 DAY > TIMESTAMPTZ '2026-03-10 00:00:00+00'
+), v AS (
+  SELECT ip, is_bot, reviewed_at,
+         row_number() OVER (PARTITION BY ip ORDER BY reviewed_at DESC, review_id DESC) AS rn
+  FROM review_verdicts
+  WHERE is_bot IS NOT NULL AND reviewed_at <= TIMESTAMPTZ '2026-03-10 00:00:00+00'
+)
+SELECT live.ip, written_at, is_bot AS verdict,
+       coalesce(is_bot = 0 AND reviewed_at > written_at, false) AS released
+FROM live LEFT JOIN v ON live.ip = v.ip AND rn = 1
+"""
 VERDICT_AGREEMENT_SQL = f"""
 WITH lp AS (SELECT *, views >= 1 AND clicks >= 1 AND events > 5 AND categories > 4
                       AND views::DOUBLE / clicks > 3 AS pred FROM ({_LABELLED_SQL}))

@@ -29,6 +29,7 @@ CASES = [
 # checked on the smaller tables.
 WRITE_CASES = [
     ("event_store_append", jobs.EVENT_STORE_APPEND_SQL),
+    ("event_store_dedup", jobs.EVENT_STORE_DEDUP_SQL),
     ("event_store_clear", jobs.EVENT_STORE_CLEAR_SQL),
 ]
 

@@ -29,6 +29,7 @@ CASES = [
     ("window_totals", store_jobs.WINDOW_TOTALS_SQL),
     ("top_candidates", store_jobs.TOP_CANDIDATES_SQL),
     ("hourly_traffic", store_jobs.HOURLY_TRAFFIC_SQL),
+    ("ip_category_spread", store_jobs.IP_CATEGORY_SPREAD_SQL),
     ("category_click_rates", store_jobs.CATEGORY_CLICK_RATES_SQL),
     ("top_ips_per_day", store_jobs.TOP_IPS_PER_DAY_SQL),
     ("view_only_crawlers", store_jobs.VIEW_ONLY_CRAWLERS_SQL),
