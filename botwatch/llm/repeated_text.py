@@ -99,14 +99,14 @@ def repeated_starts(texts: DataFrame) -> DataFrame:
     count as texts of their own.
     """
     spark = texts.sparkSession
-    again = spark.sparkContext.broadcast(key_bits(stored(_names(texts), "names"), "name"))
+    named = spark.sparkContext.broadcast(key_bits(stored(_names(texts), "names"), "name"))
 
     def suffixes(batches):
         for batch in batches:
             keys = batch.column(0).to_numpy()
             for lo, data, offsets in text_buffers(batch.column(1)):
                 text, at, first, last, name, joint = sampled(data, offsets)
-                use = may_hold(again.value, name)
+                use = may_hold(named.value, name)
                 text = text[use]
                 start = offsets[text]
                 yield pa.RecordBatch.from_pydict({
@@ -150,14 +150,12 @@ def repeated_starts(texts: DataFrame) -> DataFrame:
                     "first": start.astype(np.int32)})
 
     one_each = _holding(texts, unsettled).dropDuplicates(["key"])
-    each = one_each.join(unsettled, "key").select("key", "text", "suffixes").mapInArrow(
-        strings, "name bigint, own bigint, alone boolean, key bigint, first int")
-    # Equal strings of different joint names lie side by side; copies were set aside above.
-    pairs = (each.groupBy("name", "own").agg(
-        F.count("*").alias("n"), F.collect_list(F.when(F.col("alone"), F.struct("key", "first")))
-        .alias("singles")).where("n > 1"))
-    merged = pairs.select(F.explode("singles").alias("s")).select(
-        "s.key", "s.first", F.col("s.first").alias("last"))
+    each = stored(one_each.join(unsettled, "key").select("key", "text", "suffixes").mapInArrow(
+        strings, "name bigint, own bigint, alone boolean, key bigint, first int"), "strings")
+    # Strings are counted first and joined back: a passage may stand in a third of all texts.
+    again = each.groupBy("name", "own").count().where("count > 1").select("name", "own")
+    merged = (each.where("alone").join(again, ["name", "own"], "left_semi")
+              .select("key", "first", F.col("first").alias("last")))
     return settled.unionByName(merged)
 
 
@@ -187,8 +185,9 @@ def _with_starts(docs: DataFrame, text_col: str):
     rest = [c for c in docs.columns if c != text_col]
     keyed = docs.select(F.struct(*rest).alias("row"), text.alias("text"),
                         F.xxhash64(text).alias("key"))
+    # A set, so that copies of a text add nothing: what is gathered is bounded by one text.
     starts = stored(repeated_starts(keyed.select("key", "text")).groupBy("key").agg(
-        F.collect_list(F.struct("first", "last")).alias("runs")), "repeated-starts")
+        F.collect_set(F.struct("first", "last")).alias("runs")), "repeated-starts")
     table = docs.sparkSession.sparkContext.broadcast(key_bits(starts, "key"))
 
     @F.pandas_udf("boolean")
