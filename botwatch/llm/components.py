@@ -12,7 +12,8 @@ def _hooked(edges: DataFrame, smaller_only: bool) -> DataFrame:
     """Connect every node's neighbours (the larger, or the smaller ones) to its least neighbour."""
     both = edges if smaller_only else edges.unionByName(edges.select(
         F.col("b").alias("a"), F.col("a").alias("b")))
-    least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+    # Written first: the join can then split a node with very many neighbours.
+    least = stored(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m")), "stars")
     linked = both.join(least, "a")
     if smaller_only:  # edges point to smaller nodes: the node itself joins them
         out = linked.select(F.col("b").alias("a"), F.col("m").alias("b")).unionByName(
