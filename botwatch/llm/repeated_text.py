@@ -153,22 +153,23 @@ def repeated_starts(texts: DataFrame) -> DataFrame:
     each = stored(one_each.join(unsettled, "key").select("key", "text", "suffixes").mapInArrow(
         strings, "name bigint, own bigint, alone boolean, key bigint, first int"), "strings")
     # Strings are counted first and joined back: a passage may stand in a third of all texts.
-    again = each.groupBy("name", "own").count().where("count > 1").select("name", "own")
-    merged = (each.where("alone").join(again, ["name", "own"], "left_semi")
+    again = stored(each.groupBy("name", "own").count().where("count > 1").select("name", "own"),
+                   "repeated-strings")
+    merged = (_holding(each.where("alone"), again, "own").join(again, ["name", "own"], "left_semi")
               .select("key", "first", F.col("first").alias("last")))
     return settled.unionByName(merged)
 
 
-def _holding(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The texts whose key may be among the wanted ones, found without moving any text."""
-    table = texts.sparkSession.sparkContext.broadcast(key_bits(wanted, "key"))
-    place = texts.columns.index("key")
+def _holding(rows: DataFrame, wanted: DataFrame, column: str = "key") -> DataFrame:
+    """The rows whose ``column`` may be among the wanted ones, found without moving any row."""
+    table = rows.sparkSession.sparkContext.broadcast(key_bits(wanted, column))
+    place = rows.columns.index(column)
 
     def run(batches):
         for batch in batches:
             yield batch.filter(pa.array(may_hold(table.value, batch.column(place).to_numpy())))
 
-    return texts.mapInArrow(run, texts.schema)
+    return rows.mapInArrow(run, rows.schema)
 
 
 def removed_bytes(size: int, first: np.ndarray, last: np.ndarray) -> np.ndarray:
