@@ -15,7 +15,8 @@ the words before it, times the word's share within the class.
 * Texts are scored in numpy batches that look up the weights of their few
   active features.
 
-What is broadcast has a fixed largest size; counts of rarer words are joined.
+Named words and hash buckets grow with the number of different words counted.
+Only frequent words and the weights are broadcast; counts of rarer words are joined.
 Unseen words together count as one word seen once.  Words are told apart by
 64-bit fingerprints.  Null texts are empty: a single end.
 """
@@ -32,12 +33,12 @@ from pyspark.sql import functions as F
 from botwatch.llm.fingerprints import Fingerprints, U, mixed_bits, text_buffers, words_of
 from botwatch.llm.tables import stored
 
-HEAD = 1 << 19  # words whose counts are broadcast
-NAMED = 1 << 15  # words with a class and a context feature of their own
+HEAD = 1 << 19  # words whose counts are broadcast, at least
+NAMED = 1 << 15  # words with a class and a context feature of their own, at least
 ANCHORS, SIGNS = 256, 16
-CLUSTERS, BINS = 6, 5
+CLUSTERS, BINS = 9, 7
 CLASSES = CLUSTERS * BINS + 1
-TEMPLATES, BUCKETS = 4, 1 << 13
+TEMPLATES, BUCKETS = 4, 1 << 14  # buckets per template, at least
 BATCH = 1 << 16
 STEP, CALM = 0.5, 4.0
 END = U(0x656E64)
@@ -48,13 +49,14 @@ _LOWER[65:91] += 32
 
 @dataclass(frozen=True)
 class Words:
-    """The most frequent words, by fingerprint: counts, ranks (NAMED: none) and classes."""
+    """The most frequent words, by fingerprint: counts, ranks (``named``: none) and classes."""
 
     keys: np.ndarray
     counts: np.ndarray
     ranks: np.ndarray
     classes: np.ndarray
     sizes: np.ndarray  # per class: its words' counts plus one each
+    named: int
 
     def find(self, tokens: np.ndarray) -> np.ndarray:
         """Place of each token among the words, -1 for others."""
@@ -76,6 +78,11 @@ class LanguageModel:
     weights: np.ndarray
 
 
+def room_for(vocabulary: int) -> tuple[int, int]:
+    """Named words, and hash buckets per template, for a number of different words."""
+    return max(NAMED, vocabulary // 16), max(BUCKETS, 1 << (vocabulary // 64).bit_length())
+
+
 def tokens_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Token fingerprints of all texts in a buffer, and the number for each text."""
     starts, ends, n_words = words_of(data, offsets)
@@ -121,7 +128,7 @@ def _summed(parts: DataFrame, shape: tuple[int, ...]) -> np.ndarray:
 
 def _pieces(values: np.ndarray):
     """An array as rows of (piece, cells) for ``_summed``."""
-    flat = values.astype(np.float32).reshape(-1)
+    flat = values.astype(np.float32, copy=False).reshape(-1)
     size = 1 << 16
     return pa.RecordBatch.from_pydict({
         "piece": pa.array(range(-(-len(flat) // size)), pa.int32()),
@@ -131,11 +138,12 @@ def _pieces(values: np.ndarray):
 def _company(texts: DataFrame, words: Words) -> np.ndarray:
     """Per named word, the summed random signs of the frequent words beside it."""
     signs = np.where(mixed_bits(np.arange(ANCHORS * SIGNS, dtype=U)) >> U(63), 1.0, -1.0)
-    signs = np.r_[signs.reshape(ANCHORS, SIGNS), np.zeros((1, SIGNS))]
-    ranks = np.r_[words.ranks, NAMED]
+    signs = signs.reshape(ANCHORS, SIGNS)
+    named = words.named
+    ranks = np.r_[words.ranks, named]
 
     def run(batches):
-        total = np.zeros((NAMED + 1) * ANCHORS)
+        total = np.zeros((named + 1, SIGNS))
         for batch in batches:
             beside = [np.zeros(0, np.int64)]
             for _, data, offsets in text_buffers(batch.column(0)):
@@ -143,10 +151,12 @@ def _company(texts: DataFrame, words: Words) -> np.ndarray:
                 for a, b in ((rank[1:], rank[:-1]), (rank[:-1], rank[1:])):
                     use = b < ANCHORS
                     beside.append(a[use] * ANCHORS + b[use])
-            total += np.bincount(np.concatenate(beside), minlength=len(total))
-        yield _pieces(total.reshape(-1, ANCHORS)[:NAMED] @ signs[:ANCHORS])
+            pairs, n = np.unique(np.concatenate(beside), return_counts=True)
+            for i in range(SIGNS):
+                total[:, i] += np.bincount(pairs // ANCHORS, n * signs[pairs % ANCHORS, i], named + 1)
+        yield _pieces(total[:named])
 
-    return _summed(texts.mapInArrow(run, "piece int, cells binary"), (NAMED, SIGNS))
+    return _summed(texts.mapInArrow(run, "piece int, cells binary"), (named, SIGNS))
 
 
 def _clusters(points: np.ndarray) -> np.ndarray:
@@ -163,15 +173,15 @@ def _clusters(points: np.ndarray) -> np.ndarray:
     return label
 
 
-def _features(ranks: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def _features(ranks: np.ndarray, sizes: np.ndarray, named: int, buckets: int) -> np.ndarray:
     """Rows of the weight table that are active for each token, one for each template."""
     place = np.arange(len(ranks)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     back = []
     for k in (1, 2, 3):
-        before = np.r_[np.full(min(k, len(ranks)), NAMED + 1), ranks[:-k]][:len(ranks)]
-        back.append(np.where(place >= k, before, NAMED + 1).astype(U))
-    pair = back[0] * U(NAMED + 2) + back[1]
-    return np.stack([(mixed_bits(x + U((t + 1) << 40)) % U(BUCKETS)).astype(np.int64) + t * BUCKETS
+        before = np.r_[np.full(min(k, len(ranks)), named + 1), ranks[:-k]][:len(ranks)]
+        back.append(np.where(place >= k, before, named + 1).astype(U))
+    pair = back[0] * U(named + 2) + back[1]
+    return np.stack([(mixed_bits(x + U((t + 1) << 40)) % U(buckets)).astype(np.int64) + t * buckets
                      for t, x in enumerate((*back, pair))], 1)
 
 
@@ -184,39 +194,38 @@ def _log_chances(features: np.ndarray, prior: np.ndarray, weights: np.ndarray) -
     return z - np.log(np.exp(z).sum(1, keepdims=True))
 
 
-def _learned(texts: DataFrame, words: Words, prior: np.ndarray) -> np.ndarray:
+def _learned(texts: DataFrame, words: Words, prior: np.ndarray, buckets: int) -> np.ndarray:
     """Gradient updates in every partition; weights averaged by tokens."""
-    ranks, classes = np.r_[words.ranks, NAMED], np.r_[words.classes, CLASSES - 1]
+    ranks, classes = np.r_[words.ranks, words.named], np.r_[words.classes, CLASSES - 1]
 
     def run(batches):
-        weights = np.zeros((TEMPLATES * BUCKETS, CLASSES), np.float32)
+        weights = np.zeros((TEMPLATES * buckets, CLASSES), np.float32)
         seen = 0
         for batch in batches:
             for _, data, offsets in text_buffers(batch.column(0)):
                 tokens, sizes = tokens_of(data, offsets)
                 at = words.find(tokens)
-                features, target = _features(ranks[at], sizes), classes[at]
+                features, target = _features(ranks[at], sizes, words.named, buckets), classes[at]
                 for lo in range(0, len(at), BATCH):
                     f, y = features[lo:lo + BATCH], target[lo:lo + BATCH]
                     slope = -np.exp(_log_chances(f, prior, weights))
                     slope[np.arange(len(y)), y] += 1
                     by_class = np.ascontiguousarray(slope.T)
                     for t in range(TEMPLATES):
-                        mine = slice(t * BUCKETS, (t + 1) * BUCKETS)
-                        bucket = f[:, t] - t * BUCKETS
-                        rate = STEP / (np.bincount(bucket, minlength=BUCKETS) + CALM)
-                        sums = np.stack([np.bincount(bucket, s, BUCKETS) for s in by_class])
-                        weights[mine] += (sums * (rate * CLASSES ** 0.5)).T
+                        mine, at_row, n = np.unique(f[:, t], return_inverse=True, return_counts=True)
+                        sums = np.stack([np.bincount(at_row, s, len(mine)) for s in by_class])
+                        weights[mine] += (sums * (STEP / (n + CALM) * CLASSES ** 0.5)).T
                 seen += len(at)
-        yield _pieces(np.r_[(weights * seen).reshape(-1), float(seen)])
+        weights *= seen
+        yield _pieces(np.append(weights, np.float32(seen)))
 
     total = _summed(texts.mapInArrow(run, "piece int, cells binary"),
-                    (TEMPLATES * BUCKETS * CLASSES + 1,))
+                    (TEMPLATES * buckets * CLASSES + 1,))
     return total[:-1].reshape(-1, CLASSES) / max(1.0, float(total[-1]))
 
 
-def _most_frequent(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Fingerprints and counts of at most HEAD words, the most frequent first.
+def _most_frequent(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Fingerprints and counts of at most ``most`` words, the most frequent first.
 
     A histogram over logarithmic bins of the counts gives the smallest count
     to ask for, so no task sends more than its own share of the words.
@@ -225,7 +234,7 @@ def _most_frequent(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     bins = sorted(counts.groupBy(level.alias("level")).count().collect(), reverse=True)
     least, words = None, 0
     for level_of, size in bins:
-        if words + size > HEAD:
+        if words + size > most:
             break
         least, words = level_of, words + size
     if least is None:
@@ -241,13 +250,15 @@ def train(texts: DataFrame, text_col: str = "text") -> LanguageModel:
     texts = texts.select(F.col(text_col).alias("text"))
     counts = stored(_counted(texts), "word-counts")
     total, vocabulary = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    keys, n = _most_frequent(counts)
+    room, buckets = room_for(vocabulary)
+    keys, n = _most_frequent(counts, max(HEAD, room))
     order = np.argsort(keys)
-    ranks = np.minimum(np.arange(len(keys)), NAMED)[order]
-    words = Words(keys[order], n[order], ranks, np.full(len(keys), CLASSES - 1), np.zeros(CLASSES))
-    named = min(NAMED, len(keys))
+    ranks = np.minimum(np.arange(len(keys)), room)[order]
+    words = Words(keys[order], n[order], ranks, np.full(len(keys), CLASSES - 1), np.zeros(CLASSES),
+                  room)
+    named = min(room, len(keys))
     cluster = _clusters(_company(texts, words))[:named]
-    of_rank = np.full(NAMED + 1, CLASSES - 1)
+    of_rank = np.full(room + 1, CLASSES - 1)
     for c in range(CLUSTERS):  # words of one cluster, cut into bins of equal use
         mine = np.flatnonzero(cluster == c)
         use = np.cumsum(n[mine])
@@ -255,10 +266,10 @@ def train(texts: DataFrame, text_col: str = "text") -> LanguageModel:
     classes = of_rank[ranks]
     sizes = np.bincount(of_rank[:named], n[:named] + 1.0, CLASSES)
     sizes[-1] = total + vocabulary + 1 - sizes[:-1].sum()
-    words = Words(words.keys, words.counts, ranks, classes, sizes)
+    words = Words(words.keys, words.counts, ranks, classes, sizes, room)
     prior = np.log(np.maximum(sizes, 1e-3) / sizes.sum()).astype(np.float32)
     return LanguageModel(int(total), int(vocabulary), counts, words, prior,
-                         _learned(texts, words, prior))
+                         _learned(texts, words, prior, buckets))
 
 
 def score(docs: DataFrame, model: LanguageModel, text_col: str = "text",
@@ -275,14 +286,15 @@ def score(docs: DataFrame, model: LanguageModel, text_col: str = "text",
 
     def run(batches):
         words, prior, weights = shared.value
-        ranks, classes = np.r_[words.ranks, NAMED], np.r_[words.classes, CLASSES - 1]
+        ranks, classes = np.r_[words.ranks, words.named], np.r_[words.classes, CLASSES - 1]
         share = np.log10(np.maximum(words.sizes, 1))
         gain = np.r_[np.log10(words.counts + 1.0), 0.0]
+        buckets = len(weights) // TEMPLATES
         for batch in batches:
             for lo, data, offsets in text_buffers(batch.column(2)):
                 tokens, sizes = tokens_of(data, offsets)
                 at = words.find(tokens)
-                features, target = _features(ranks[at], sizes), classes[at]
+                features, target = _features(ranks[at], sizes, words.named, buckets), classes[at]
                 chance = -share[target]
                 for i in range(0, len(at), BATCH):
                     y = target[i:i + BATCH]

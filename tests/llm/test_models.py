@@ -65,6 +65,18 @@ def test_language_model_counts_and_beats_unigrams(spark):
     assert maxent_lm.score(no_documents(spark), maxent_lm.train(no_documents(spark))).count() == 0
 
 
+def test_language_model_grows_with_the_vocabulary(spark):
+    few, many = maxent_lm.room_for(1000), maxent_lm.room_for(100_000_000)
+    assert few[0] >= 1 << 15 and few[1] >= 1 << 14
+    assert many[0] > 100 * few[0] and many[1] > 100 * few[1]
+    words = " ".join(f"w{i}" for i in range(1_200_000))
+    model = maxent_lm.train(spark.createDataFrame([(words,)] * 2, "text string"))
+    named, buckets = maxent_lm.room_for(model.vocabulary)
+    assert buckets > 1 << 14 and named > 1 << 15
+    assert model.weights.shape == (maxent_lm.TEMPLATES * buckets, maxent_lm.CLASSES)
+    assert maxent_lm.CLASSES >= 64 and model.words.named == named
+
+
 def test_pieces_decode_to_the_text_and_repeat_for_the_same_key(spark, vocabulary):
     docs = documents(spark)
     first = piece_sampling.encode(docs, vocabulary)
