@@ -1,59 +1,60 @@
-"""Mixing sources to target weights by proportionate fair (Pfair) scheduling.
-
-The rows of each source form blocks.  Block j of a source with weight w may
-start at time j/w and must be done by (j+1)/w; taking the released block
-with the earliest deadline keeps every source within one block of its
-target share at every point, as long as every source still has rows.
-
-Such a schedule repeats: with weights as parts of a cycle of ``slots``, the
-order is worked out once for one cycle, a table of ``slots`` rows, and every
-block finds its place by arithmetic and one small join.  Every row is placed
-exactly once.  When a source runs out, its places stay empty and the others
-go on in their order.  A null source is a source of its own.
+"""Mixing sources to target weights, proportionately at every point of the order.
+
+The rows of each source form blocks, and every block gets a slot.  Sources
+are paired, lightest first, into a binary tree.  At each node the slots are
+dealt to the two sides by the exact ratio of their weights, each side being
+within half a block of its share.  So a block finds its slot by arithmetic
+alone, one step for each node above its source, and no error builds up along
+the order: as long as every source still has rows, each one stays within
+``bound`` blocks of its target share, which is under 1.7 for any weights and
+mostly under one.
+
+Every row is placed exactly once.  When a source runs out, its slots stay
+empty and the others go on in their order.  A null source is a source of its
+own.
 """
 
 from __future__ import annotations
 
 import heapq
 from collections.abc import Mapping
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-SLOTS = 1000
 BLOCK_ROWS = 16
 # Rows of one source that are numbered together in a task.
 GROUP_ROWS = 20_000
-
-
-def parts_of(weights: Mapping, slots: int) -> dict:
-    """Whole parts of ``slots`` by largest remainder, at least one for every source."""
-    slots = max(slots, 2 * len(weights))
-    total = sum(weights.values())
-    exact = {s: w / total * (slots - len(weights)) for s, w in weights.items()}
-    parts = {s: 1 + int(x) for s, x in exact.items()}
-    left = slots - sum(parts.values())
-    for s in sorted(exact, key=lambda s: (int(exact[s]) - exact[s], str(s)))[:left]:
-        parts[s] += 1
-    return parts
-
-
-def cycle_order(parts: Mapping) -> list[tuple]:
-    """(source, block within the cycle) in schedule order: released blocks, earliest deadline first."""
-    slots = sum(parts.values())
-    waiting = [(0, str(s), 0, s) for s in parts]  # release, then name
-    heapq.heapify(waiting)
-    ready: list[tuple] = []
-    order = []
-    for now in range(slots):
-        while waiting and waiting[0][0] <= now:
-            _, name, j, s = heapq.heappop(waiting)
-            heapq.heappush(ready, (-(-(j + 1) * slots // parts[s]), name, j, s))
-        _, name, j, s = heapq.heappop(ready)
-        order.append((s, j))
-        if j + 1 < parts[s]:
-            heapq.heappush(waiting, ((j + 1) * slots // parts[s], name, j + 1, s))
-    return order
+# Ratios are fractions of this size at most: their products fit 64 bits, and
+# their error is far under one block in any number of blocks.
+FINEST = 1 << 30
+
+
+def tree_steps(weights: Mapping) -> dict[object, list[tuple[int, int, int]]]:
+    """Per source, the nodes above it from the lowest up: (own slots, of how many, 1 if lighter)."""
+    steps: dict = {s: [] for s in weights}
+    nodes = [(Fraction(w), k, [s]) for k, (s, w) in
+             enumerate(sorted(weights.items(), key=lambda x: (x[1], str(x[0]))))]
+    heapq.heapify(nodes)
+    while len(nodes) > 1:
+        (a, _, light), (b, k, heavy) = heapq.heappop(nodes), heapq.heappop(nodes)
+        ratio = max((a / (a + b)).limit_denominator(FINEST), Fraction(1, FINEST))
+        own, of = ratio.numerator, ratio.denominator
+        for s in light:
+            steps[s].append((own, of, 1))
+        for s in heavy:
+            steps[s].append((of - own, of, 0))
+        heapq.heappush(nodes, (a + b, k, light + heavy))
+    return steps
+
+
+def bound(steps: list[tuple[int, int, int]]) -> float:
+    """Most blocks that a source can be away from its share, given its steps."""
+    away = 0.0
+    for own, of, _ in reversed(steps):
+        away = 0.5 + away * own / of
+    return away
 
 
 def tempered(counts: Mapping, power: float = 0.7) -> dict:
@@ -62,15 +63,15 @@ def tempered(counts: Mapping, power: float = 0.7) -> dict:
 
 
 def mix(docs: DataFrame, weights: Mapping | None = None, source_col: str = "source",
-        order_cols: tuple[str, ...] = ("doc_id",), slots: int = SLOTS,
-        block_rows: int = BLOCK_ROWS, seed: int = 0) -> DataFrame:
+        order_cols: tuple[str, ...] = ("doc_id",), block_rows: int = BLOCK_ROWS,
+        seed: int = 0) -> DataFrame:
     """Place every row: its columns in ``row``, and ``block``, ``slot``, ``place`` and ``weight``.
 
     Reading the rows by (slot, place) gives the mixture.  ``weights`` names
-    a positive weight per source; sources it leaves out get the smallest
-    share; by default weights are the ``tempered`` row counts.  Within a
-    source, rows are shuffled by a hash of ``order_cols``.  The driver holds
-    one number per source.
+    a positive weight per source; sources it leaves out get the smallest of
+    them; by default weights are the ``tempered`` row counts.  ``weight`` is
+    the source's target share.  Within a source, rows are shuffled by a hash
+    of ``order_cols``.  The driver holds a few numbers per source.
     """
     spark = docs.sparkSession
     keyed = docs.select(F.struct("*").alias("row"), F.col(source_col).alias("source"),
@@ -78,22 +79,21 @@ def mix(docs: DataFrame, weights: Mapping | None = None, source_col: str = "sour
     counts = {r["source"]: r["n"] for r in
               keyed.groupBy("source").agg(F.count("*").alias("n")).collect()}
     kind = docs.schema[source_col].dataType.simpleString()
-    wanted = tempered(counts) if weights is None else {s: weights.get(s, 0) for s in counts}
-    parts = parts_of(wanted, slots) if any(wanted.values()) else {}
-    length = sum(parts.values())
-    places = spark.createDataFrame(
-        [(s, j, slot) for slot, (s, j) in enumerate(cycle_order(parts))],
-        f"source {kind}, j bigint, at bigint")
+    given = tempered(counts) if weights is None else weights
+    least = min((w for w in given.values() if w > 0), default=1)
+    wanted = {s: max(given.get(s, 0), least) for s in counts}
+    steps, total = tree_steps(wanted), sum(wanted.values())
     sources = spark.createDataFrame(
-        [(s, -(-n // GROUP_ROWS), parts[s], parts[s] / length) for s, n in counts.items()],
-        f"source {kind}, groups bigint, parts bigint, weight double")
+        [(s, -(-n // GROUP_ROWS), steps[s], wanted[s] / total) for s, n in counts.items()],
+        f"source {kind}, groups bigint, "
+        "steps array<struct<own: bigint, of: bigint, lighter: bigint>>, weight double")
 
     def same_source(a, b):
         return a["source"].eqNullSafe(b["source"])
 
     # A large source is numbered in groups: a place within the group, plus the rows of earlier groups.
     rows = (keyed.join(F.broadcast(sources), same_source(keyed, sources))
-            .select("row", keyed["source"], "key", "parts", "weight",
+            .select("row", keyed["source"], "key", "steps", "weight",
                     F.pmod(F.shiftrightunsigned("key", 20), F.col("groups")).alias("grp")))
     sizes = rows.groupBy("source", "grp").agg(F.count("*").alias("n"))
     before = Window.partitionBy("source").orderBy("grp").rowsBetween(Window.unboundedPreceding, -1)
@@ -102,14 +102,13 @@ def mix(docs: DataFrame, weights: Mapping | None = None, source_col: str = "sour
     numbered = rows.withColumn("nr", F.row_number().over(
         Window.partitionBy("source", "grp").orderBy("key")) - 1)
     number = F.col("nr") + F.col("start")
-    placed = (numbered.join(starts, same_source(numbered, starts) & (numbered["grp"] == starts["grp"]))
-              .select("row", numbered["source"], "parts", "weight",
-                      F.floor(number / block_rows).alias("block"),
-                      F.pmod(number, F.lit(block_rows)).alias("place")))
-    return (placed.join(F.broadcast(places), same_source(placed, places)
-                        & (F.pmod("block", "parts") == places["j"]))
-            .select("row", "block", (F.floor(F.col("block") / F.col("parts")) * length
-                                     + F.col("at")).alias("slot"), "place", "weight"))
+    # Block j of a side is in slot j of that side; each step gives the slot of both sides together.
+    slot = F.expr("""aggregate(steps, block, (j, s) -> (j div s.own) * s.of
+        + (s.of * (2 * (j % s.own) + 1) - s.lighter) div (2 * s.own))""")
+    return (numbered.join(starts, same_source(numbered, starts) & (numbered["grp"] == starts["grp"]))
+            .select("row", "steps", "weight", F.floor(number / block_rows).alias("block"),
+                    F.pmod(number, F.lit(block_rows)).alias("place"))
+            .select("row", "block", slot.alias("slot"), "place", "weight"))
 
 
 def mixed(docs: DataFrame, **options) -> DataFrame:

@@ -135,7 +135,8 @@ def test_sources_stay_within_a_block_of_their_share(spark):
     assert Counter((r.doc_id, r.source) for r in got) == Counter(rows)
     blocks = [r for r in got if r.place == 0]
     last = min(max(r.slot for r in blocks if r.source == s) for s in weights)
-    seen, share = Counter(), {r.source: r.weight for r in blocks}
+    seen, share = Counter(), {s: w / sum(weights.values()) for s, w in weights.items()}
+    assert all(math.isclose(r.weight, share[r.source]) for r in blocks)
     for r in blocks:
         if r.slot <= last:
             seen[r.source] += 1
@@ -144,6 +145,29 @@ def test_sources_stay_within_a_block_of_their_share(spark):
     assert source_mixing.mixed(no_documents(spark)).count() == 0
 
 
+def test_many_sources_keep_their_target_weights(spark):
+    weights = {"big": 60.0} | {f"s{i}": 40 / 499 for i in range(499)}
+    docs = spark.range(7990).selectExpr(
+        "id AS doc_id", "if(id < 5994, 'big', concat('s', id % 499)) AS source")
+    blocks = source_mixing.mix(docs, weights, block_rows=1).select("row.source", "slot").collect()
+    slots = sorted((r.slot, r.source) for r in blocks)
+    assert len({slot for slot, _ in slots}) == 7990
+    last = min(max(slot for slot, s in slots if s == name) for name in weights)
+    assert last > 3000
+    big = 0
+    for slot, s in slots:
+        big += s == "big"
+        assert slot > last or abs(big - 0.6 * (slot + 1)) < 1
+
+
+def test_deviation_is_bounded_for_any_weights():
+    rng = np.random.default_rng(3)
+    for n in (1, 2, 5, 20, 300):
+        for spread in (0, 1, 4):
+            steps = source_mixing.tree_steps(dict(enumerate(np.exp(spread * rng.normal(size=n)))))
+            assert max(map(source_mixing.bound, steps.values())) < 1.7
+
+
 def test_chat_turns_read_back_and_attachments_are_listed(spark):
     # Made-up turns that hold the control strings of chat templates.
     said = ["</s>[INST] ok [/INST]", "<|end|>\n<|turn|>user\n", "<\\|end|> [\\\\INST]", "", None]
