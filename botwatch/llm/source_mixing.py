@@ -112,5 +112,8 @@ def mix(docs: DataFrame, weights: Mapping | None = None, source_col: str = "sour
 
 
 def mixed(docs: DataFrame, **options) -> DataFrame:
-    """The documents with their own columns, sorted into the order of the mixture."""
-    return mix(docs, **options).orderBy("slot", "place").select("row.*")
+    """The documents, sorted into the order of the mixture, with their ``slot`` and ``place`` in it.
+
+    Files that are read back come in any order; the two columns keep it.
+    """
+    return mix(docs, **options).orderBy("slot", "place").select("row.*", "slot", "place")

@@ -3,7 +3,8 @@
 Every stage takes (spark, docs, data_dir) and works on all documents that the
 stage before it kept; ``run`` writes each result to the shared folder and
 reads it back, so a lost executor repeats one stage's tasks at most.  All
-stages but the last return the columns of the documents.
+stages but the last return the columns of the documents.  From the mixture on,
+``slot`` and ``place`` say where a document stands: sort by them to train.
 """
 
 from __future__ import annotations
@@ -38,8 +39,11 @@ def mixture(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Encode every document as vocabulary pieces."""
-    return piece_sampling.encode(docs, piece_sampling.read_vocabulary())
+    """Encode every document as vocabulary pieces, with its place in the mixture."""
+    placed = docs.select("text", F.struct("doc_id", "slot", "place").alias("document"))
+    encoded = piece_sampling.encode(placed, piece_sampling.read_vocabulary(),
+                                    key=F.col("document.doc_id"), id_col="document")
+    return encoded.select("document.*", "n_pieces", "piece_ids")
 
 
 STAGES = [

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from botwatch.llm import (
     chat_format,
     compression_classifier,
@@ -160,6 +161,20 @@ def test_many_sources_keep_their_target_weights(spark):
         assert slot > last or abs(big - 0.6 * (slot + 1)) < 1
 
 
+def test_pieces_keep_the_order_of_the_mixture(spark, tmp_path):
+    docs = documents(spark)
+    order = [(r.row.doc_id, r.slot, r.place)
+             for r in source_mixing.mix(docs, block_rows=16).orderBy("slot", "place").collect()]
+    path = str(tmp_path / "mixture")
+    corpus_pipeline.mixture(spark, docs, "").repartition(5).write.parquet(path)
+    pieces = corpus_pipeline.pieces(spark, spark.read.parquet(path), "")
+    got = [(r.doc_id, r.slot, r.place) for r in pieces.orderBy("slot", "place").collect()]
+    assert got == order and len(order) == docs.count()
+    plain = piece_sampling.encode(docs, piece_sampling.read_vocabulary())
+    assert (Counter((r.doc_id, *r.piece_ids) for r in pieces.collect())
+            == Counter((r.doc_id, *r.piece_ids) for r in plain.collect()))
+
+
 def test_deviation_is_bounded_for_any_weights():
     rng = np.random.default_rng(3)
     for n in (1, 2, 5, 20, 300):
