@@ -1,9 +1,10 @@
 """License scans: which license covers each file of a folder tree?
 
-Lines that mention licensing, and whole licence files, are compared with
-notice templates by the cosine of their TF-IDF vectors; the best template
-above a threshold is the file's own license.  A file without one inherits
-that of the licence file in its nearest ancestor folder.
+Lines, paragraphs and comments that mention licensing are compared with short
+notices and full licences by the cosine of their TF-IDF vectors; the best
+template above a threshold is the file's own license.  Licence files are first
+compared as a whole.  A file without a license inherits that of the licence
+file in its nearest ancestor folder.
 
 Document frequencies count every file.  Only the templates' words are
 counted; any other word weighs like one seen in a single file.  Null and
@@ -16,7 +17,8 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from importlib import resources
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -43,6 +45,22 @@ TEMPLATES = {
     "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.",),
     "CC0-1.0": ("Released into the public domain under CC0 1.0.",),
 }
+# The paragraph that starts the header of a file under a GNU license.
+GNU_HEADER = ("This program is free software: you can redistribute it and/or modify it under the terms "
+              "of the GNU {} as published by the Free Software Foundation, either version {} of the "
+              "License, or (at your option) any later version.")
+GNU = {
+    "GPL-2.0": ("General Public License", "2"), "GPL-3.0": ("General Public License", "3"),
+    "LGPL-2.1": ("Lesser General Public License", "2.1"),
+    "LGPL-3.0": ("Lesser General Public License", "3"),
+    "AGPL-3.0": ("Affero General Public License", "3"),
+}
+APACHE_HEADER = ('Licensed under the Apache License, Version 2.0 (the "License"); you may not use this '
+                 "file except in compliance with the License. You may obtain a copy of the License at "
+                 "http://www.apache.org/licenses/LICENSE-2.0")
+COMMENT = re.compile(r"^\s*(?:/\*+|\*+/?|//+|#+|--+|;+|%+|<!--|\"{3}|'{3})(?=\s|$)|\s*(?:\*+/|-->)\s*$")
+CONDITIONS = re.compile(r"^(Permission is hereby|Redistribution and use).*?(?=^TH(E|IS) SOFTWARE IS)",
+                        re.M | re.S)
 MARK = re.compile(r"licen[sc]e|permission is hereby|redistribution and use|public domain", re.I)
 WORD = re.compile(r"[a-z]+|\d+(?:\.\d+)*")
 LICENSE_FILES = r"(?i)^(licen[sc]e|copying)([.-][a-z0-9.]*)?$"
@@ -52,15 +70,51 @@ def _words(text: str) -> list[str]:
     return WORD.findall(text.lower())
 
 
-def _weights(words: list[str], rarity: Mapping[str, float], default: float) -> dict[str, float]:
-    return {w: n * rarity.get(w, default) for w, n in Counter(words).items()}
-
-
-def cosine(a: Mapping[str, float], b: Mapping[str, float]) -> float:
-    """Cosine of two sparse vectors; zero when one is empty."""
-    dot = sum(x * b[w] for w, x in a.items() if w in b)
-    size = math.sqrt(sum(x * x for x in a.values()) * sum(x * x for x in b.values()))
-    return dot / size if size else 0.0
+def _unit(words: list[str], rarity: Mapping[str, float], default: float) -> dict[str, float]:
+    """TF-IDF vector of length one; empty for no words."""
+    vector = {w: n * rarity.get(w, default) for w, n in Counter(words).items()}
+    size = math.sqrt(sum(x * x for x in vector.values()))
+    return {w: x / size for w, x in vector.items()}
+
+
+def full_templates() -> dict[str, tuple[str, ...]]:
+    """Short notices, file headers and full licences by SPDX identifier."""
+    known = {name: [*notices] for name, notices in TEMPLATES.items()}
+    for name, (title, version) in GNU.items():
+        known.setdefault(name, []).append(GNU_HEADER.format(title, version))
+    known["Apache-2.0"].append(APACHE_HEADER)
+    for file in resources.files("botwatch.llm").joinpath("licenses").iterdir():
+        text = file.read_text(encoding="utf-8")
+        known.setdefault(file.name.removesuffix(".txt"), []).append(text)
+        if file.name == "GPL-3.0.txt":  # the Affero license differs in its name and one section
+            known["AGPL-3.0"].append(re.sub(r"(?i)(GNU\s+)(General)", r"\1Affero \2", text))
+        conditions = CONDITIONS.search(text)
+        if conditions:  # headers often leave out the disclaimer
+            known[file.name.removesuffix(".txt")].append(conditions[0])
+    return {name: tuple(texts) for name, texts in known.items()}
+
+
+def blocks(text: str) -> Iterator[str]:
+    """Neighbouring lines joined, without comment marks: every paragraph and every whole comment."""
+    paragraph, comment, inside, before = [], [], False, False
+    for line in [*text.splitlines(), ""]:
+        plain = COMMENT.sub("", line).strip()
+        inside = inside or line.lstrip().startswith("/*")
+        marked = inside or plain != line.strip()
+        inside = inside and "*/" not in line
+        if paragraph and (not plain or marked != before):
+            yield " ".join(paragraph)
+            paragraph = []
+        if comment and not marked:
+            yield " ".join(comment)
+            comment = []
+        if plain:
+            paragraph.append(plain)
+            if marked:
+                comment.append(plain)
+        before = marked
+    if comment:
+        yield " ".join(comment)
 
 
 def word_rarity(files: DataFrame, vocabulary: set[str], text_col: str) -> tuple[dict, float]:
@@ -92,31 +146,41 @@ def scan(files: DataFrame, text_col: str = "text", path_col: str = "path",
     has no license of its own.  Among several licence files of a folder the
     best match counts, ties by name.
     """
-    templates = TEMPLATES if templates is None else templates
+    templates = full_templates() if templates is None else templates
     words = {w for notices in templates.values() for t in notices for w in _words(t)}
     rarity, default = word_rarity(files, words, text_col)
-    known = [(name, _weights(_words(t), rarity, default))
+    known = [(name, _unit(_words(t), rarity, default))
              for name, notices in sorted(templates.items()) for t in notices]
 
-    def match(text: str) -> tuple[str | None, float]:
+    def best_of(pieces: set[str]) -> tuple[float, str]:
+        best = (0.0, "")
+        for piece in pieces:
+            vector = _unit(_words(piece), rarity, default)
+            best = max([best, *[(sum(x * t[w] for w, x in vector.items() if w in t), name)
+                                for name, t in known]])
+        return best
+
+    def match(text: str, whole: bool) -> tuple[str | None, float]:
         if not MARK.search(text):
             return None, 0.0
-        lines = [x for x in text.splitlines() if MARK.search(x)]
-        best = (0.0, "")
-        for piece in {*lines, *[s for x in lines for s in re.split(r"(?<=[.;])\s+(?=[A-Z])", x)]}:
-            vector = _weights(_words(piece), rarity, default)
-            best = max([best, *[(cosine(vector, t), name) for name, t in known]])
+        best = best_of({text}) if whole else (0.0, "")
+        if best[0] < threshold:
+            lines = [x for x in text.splitlines() if MARK.search(x)]
+            parts = [s for x in lines for s in re.split(r"(?<=[.;])\s+(?=[A-Z])", x)]
+            best = max(best, best_of({*lines, *parts, *filter(MARK.search, blocks(text))}))
         return (best[1], best[0]) if best[0] >= threshold else (None, best[0])
 
     def run(batches):
         for batch in batches:
-            found = [match(t or "") for t in batch.column(1).to_pylist()]
+            found = [match(t or "", bool(whole)) for t, whole in
+                     zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([f[0] for f in found], pa.string()),
                  pa.array([f[1] for f in found], pa.float64())], ["row", "own_license", "score"])
 
     rest = [c for c in files.columns if c != text_col]
-    plain = files.select(F.struct(*rest).alias("row"), F.col(text_col).alias("text"))
+    plain = files.select(F.struct(*rest).alias("row"), F.col(text_col).alias("text"),
+                         F.regexp_extract(path_col, r"[^/]*$", 0).rlike(LICENSE_FILES).alias("whole"))
     kind = plain.schema["row"].dataType.simpleString()
     path = F.col(f"row.{path_col}")
     own = (plain.mapInArrow(run, f"row {kind}, own_license string, score double")

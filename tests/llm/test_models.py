@@ -6,7 +6,9 @@ import hashlib
 import math
 import os
 import re
+import textwrap
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -219,3 +221,25 @@ def test_licenses_are_found_and_inherited_from_the_nearest_folder(spark):
                    "lib/gpl/deep/c.py": "GPL-3.0", None: None, "lib/gpl/d.py": "Apache-2.0",
                    "e.txt": "MIT"}
     assert license_scan.scan(files.where("path = ''")).count() == 0
+
+
+def test_wrapped_notices_and_full_licenses_are_found(spark):
+    full = {f.name.removesuffix(".txt"): f.read_text() for f in
+            Path(license_scan.__file__).with_name("licenses").iterdir()}
+    gpl = textwrap.wrap(license_scan.GNU_HEADER.format("General Public License", "3"), 60)
+    apache = textwrap.wrap(license_scan.APACHE_HEADER, 60)
+    mit, bsd = full["MIT"].splitlines()[2:], full["BSD-3-Clause"].splitlines()
+    named = {f"{name}/LICENSE": (text.replace("(c)", "(c) 2020 A. Person"), name)
+             for name, text in full.items()}
+    headers = {
+        "src/a.py": ("\n".join(f"# {x}" for x in gpl) + "\nimport os\nx = os.name", "GPL-3.0"),
+        "src/b.c": ("/*\n" + "\n".join(f" * {x}" for x in apache) + "\n */\nint x;", "Apache-2.0"),
+        "src/c.js": ("\n".join(f"// {x}" for x in mit) + "\nlet x = 1", "MIT"),
+        "src/d.c": ("/* " + "\n".join(bsd) + " */\nint y;", "BSD-3-Clause"),
+        "src/e.txt": ("A program.\n\n" + "\n".join(gpl) + "\n\nThe end.", "GPL-3.0"),
+        "src/f.txt": (prose(8, 400) + " a licensed driver of the " + prose(9, 400), None)}
+    files = spark.createDataFrame([(p, t) for p, (t, _) in (named | headers).items()],
+                                  "path string, text string")
+    got = {r.path: r.own_license for r in
+           license_scan.scan(files).select("row.path", "own_license").collect()}
+    assert got == {path: name for path, (_, name) in (named | headers).items()}
