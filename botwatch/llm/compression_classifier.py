@@ -6,9 +6,11 @@ difference of the two sizes, divided by their sum, is turned into the
 probability of the good label by a logistic curve fitted on labelled texts
 that the dictionaries have not seen.
 
-Training reads at most ``max_rows`` labelled texts of each label, and of
-those only texts of up to ``MAX_TRAIN_CHARS`` characters, so what reaches
-the driver is bounded.  Scoring reads every text whole, in any number.
+Training reads at most ``max_rows`` labelled texts of each label, of any
+length.  The dictionaries learn from whole texts; one over ``SAMPLE_BYTES``
+gives blocks spread evenly from its start to its end, so what reaches the
+driver is bounded.  The curve is fitted on whole texts, and scoring reads every
+text whole, in any number.
 Null texts are scored as empty ones; repeated rows each get a score.
 """
 
@@ -22,10 +24,12 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from botwatch.llm.tables import stored
+
 BLOCK_BYTES = 2048
 DICT_BYTES = 65_536
 LEVEL = 3
-MAX_TRAIN_CHARS = 20_000
+SAMPLE_BYTES = 65_536
 PULL = 1e-3
 
 
@@ -38,10 +42,23 @@ class CompressionModel:
     weights: tuple[float, ...]
 
 
-def _dictionary(texts: list[bytes]) -> bytes:
-    """Raw dictionary content: an equal share of each text, as far as the room goes."""
-    share = max(64, DICT_BYTES // max(1, len(texts)))
-    return b"\n".join(t[:share] for t in texts)[:DICT_BYTES]
+def _spread(text: bytes, room: int) -> list[bytes]:
+    """All blocks of a text, or as many as there is room for, at even distances over all of it."""
+    starts = range(0, len(text), BLOCK_BYTES)
+    if len(text) > room:
+        starts = np.linspace(0, len(text) - BLOCK_BYTES, room // BLOCK_BYTES).astype(int)
+    return [text[i:i + BLOCK_BYTES] for i in starts]
+
+
+def _dictionary(texts: list[list[bytes]]) -> bytes:
+    """Dictionary content: what recurs most in the blocks of all texts, or all of them if they fit."""
+    blocks = [b for text in texts for b in text]
+    if sum(map(len, blocks)) > DICT_BYTES:
+        try:
+            return zstandard.train_dictionary(DICT_BYTES, blocks, k=200, d=8).as_bytes()
+        except zstandard.ZstdError:  # too little variety to choose from
+            pass
+    return b"".join(_spread(b"".join(blocks), DICT_BYTES))
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
@@ -83,22 +100,41 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "quality
           max_rows: int = 2000) -> CompressionModel:
     """Fit the dictionaries and the curve on rows labelled 1 (good) or 0 (bad).
 
-    Every other text builds the dictionary of its label, the rest fits the
-    curve.  Without labelled rows every score is one half.
+    About half of the texts build the dictionary of their label, the rest fits
+    the curve.  Without labelled rows every score is one half.
     """
-    texts = {}
-    for label in (1, 0):
-        rows = (labelled.where(F.col(label_col) == label)
-                .select(F.coalesce(F.col(text_col), F.lit("")).alias("t"))
-                .where(F.char_length("t") <= MAX_TRAIN_CHARS)
-                .orderBy(F.xxhash64("t"), "t").limit(max_rows).collect())
-        texts[label] = [r.t.encode() for r in rows]
-    good, bad = _dictionary(texts[1][::2]), _dictionary(texts[0][::2])
-    seen = texts[1][1::2] + texts[0][1::2]
+    text = F.coalesce(F.col(text_col), F.lit("")).alias("text")
+    good_rows, bad_rows = (
+        labelled.where(F.col(label_col) == label)
+        .select(F.lit(label).alias("label"), F.xxhash64(text).alias("key"), text)
+        .orderBy("key", "text").limit(max_rows) for label in (1, 0))
+    sample = stored(good_rows.unionByName(bad_rows), "labelled-texts")
+    builds = F.col("key") % 2 == 0
+
+    def cut(batches):
+        for batch in batches:
+            blocks = [_spread(t.encode(), SAMPLE_BYTES) for t in batch.column(2).to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(blocks, pa.list_(pa.binary()))],
+                ["label", "key", "blocks"])
+
+    rows = sample.where(builds).mapInArrow(cut, "label int, key bigint, blocks array<binary>").collect()
+    rows.sort(key=lambda r: r["key"])
+    good, bad = (_dictionary([[bytes(b) for b in r["blocks"]] for r in rows if r["label"] == label])
+                 for label in (1, 0))
+
+    def measure(batches):
+        for batch in batches:
+            x = _features([t.encode() for t in batch.column(2).to_pylist()], good, bad)
+            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, x.T.copy())],
+                                             ["label", "one", "difference", "size"])
+
+    seen = sorted(sample.where(~builds).mapInArrow(
+        measure, "label int, one double, difference double, size double").collect())
     if not seen:
         return CompressionModel(good, bad, (0.0, 0.0, 0.0))
-    y = np.array([1.0] * len(texts[1][1::2]) + [0.0] * len(texts[0][1::2]))
-    return CompressionModel(good, bad, _fit(_features(seen, good, bad), y))
+    table = np.array(seen, float)
+    return CompressionModel(good, bad, _fit(table[:, 1:], table[:, 0]))
 
 
 def score(docs: DataFrame, model: CompressionModel, text_col: str = "text",

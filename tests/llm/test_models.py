@@ -46,6 +46,20 @@ def test_compression_tells_held_out_labels_apart(spark):
     assert {r.score for r in compression_classifier.score(docs, none).collect()} == {0.5}
 
 
+def test_compression_learns_from_the_ends_of_long_texts(spark):
+    # Made-up texts: all start alike, and the bad ones end in shouted noise.
+    def text(i):
+        start, end = prose(i, 3000), prose(i + 1000, 1500)
+        return start + " " + (end if i % 2 else end.upper().replace(" ", "!! "))
+
+    docs = spark.createDataFrame([(i, text(i), i % 2) for i in range(120)],
+                                 "doc_id bigint, text string, quality int")
+    model = compression_classifier.train(docs.where("doc_id < 80"))
+    assert b"!! " in model.bad and b"!! " not in model.good
+    held = compression_classifier.score(docs.where("doc_id >= 80"), model).collect()
+    assert np.mean([(r.score >= 0.5) == r.doc_id % 2 for r in held]) > 0.95
+
+
 def test_language_model_counts_and_beats_unigrams(spark):
     text = "red fox runs home . blue whale swims deep . " * 30  # each word tells the next
     docs = spark.createDataFrame([(i, text if i % 2 else text[9:]) for i in range(30)]
