@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from botwatch.llm import (
     chat_format,
     compression_classifier,
+    hard_negatives,
     license_scan,
     maxent_lm,
     ngram_join,
@@ -16,6 +17,7 @@ from botwatch.llm import (
     repeated_text,
     source_mixing,
     topk_search,
+    url_filter,
 )
 from botwatch.session import table_path
 
@@ -96,3 +98,24 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return maxent_lm.score(docs, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score",
         "score")
+
+
+# What may be crawled whatever the list says, and what may not.
+CRAWL_RULES = (
+    url_filter.Rule("allow", "org"),
+    url_filter.Rule("block", "example.org", "/es/"),
+    url_filter.Rule("block", "example.org", "/en/1"),
+    url_filter.Rule("allow", "com", "/fr/"),
+    url_filter.Rule("block", "com", "/de/"),
+)
+
+
+def page_verdicts(pages: DataFrame, listed: DataFrame) -> DataFrame:
+    """Whether each page's URL may be used, by the crawl rules and a list of blocked URLs."""
+    judged = url_filter.judge(pages.select("page_id", "url"), listed, CRAWL_RULES)
+    return judged.select("row.page_id", "host", "path", "rule", "verdict")
+
+
+def hard_negative_pairs(vectors: DataFrame) -> DataFrame:
+    """Hard negatives for every hundredth vector and each of its five best positives."""
+    return hard_negatives.mine(vectors, F.col("vec_id") % 100 == 0)

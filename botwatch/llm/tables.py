@@ -1,11 +1,16 @@
-"""Intermediate tables in the cluster's shared folder."""
+"""Intermediate tables in the cluster's shared folder, and joins with tables of one row a key."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from botwatch.operators.joins import BROADCAST_ROWS
 from botwatch.session import run_dir
 
+# Parts into which a key's rows are dealt when both sides are shuffled.
+SALTS = 16
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet under the shared folder and read it back.
@@ -16,3 +21,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = run_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def looked_up(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner",
+              broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Join ``rows`` with a table that holds each key once, whatever a key's share of the rows.
+
+    A table counted to be small is broadcast.  A larger one is repeated
+    ``SALTS`` times and the rows of each key are dealt over the copies, so no
+    task gets all rows of a key.
+    """
+    if table.count() <= broadcast_rows:
+        return rows.join(F.broadcast(table), keys, how)
+    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(SALTS)))
+    copies = table.withColumn("_salt", F.explode(F.sequence(
+        F.lit(0).cast("bigint"), F.lit(SALTS - 1).cast("bigint"))))
+    return dealt.join(copies, [*keys, "_salt"], how).drop("_salt")
