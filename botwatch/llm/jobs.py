@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +16,7 @@ from botwatch.llm import (
     maxent_lm,
     ngram_join,
     piece_sampling,
+    prefix_trie,
     quality_rules,
     repeated_text,
     source_mixing,
@@ -119,3 +123,39 @@ def page_verdicts(pages: DataFrame, listed: DataFrame) -> DataFrame:
 def hard_negative_pairs(vectors: DataFrame) -> DataFrame:
     """Hard negatives for every hundredth vector and each of its five best positives."""
     return hard_negatives.mine(vectors, F.col("vec_id") % 100 == 0)
+
+
+def _member_digests(ends: DataFrame) -> DataFrame:
+    """SHA-256 of each node's members in ascending order, joined by commas.
+
+    A digest reads its members in turn; they pass through sorted, and none is kept.
+    """
+    keys = ["depth", "conv_id"]
+
+    def run(batches):
+        node, digest = None, None
+        for batch in batches:
+            done = []
+            for *name, member in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if name != node:
+                    done += [(*node, digest.hexdigest())] if node else []
+                    node, digest = name, hashlib.sha256(str(member).encode())
+                else:
+                    digest.update(f",{member}".encode())
+            if done:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*done, strict=True)], names)
+        if node:
+            yield pa.RecordBatch.from_arrays([pa.array([v]) for v in (*node, digest.hexdigest())], names)
+
+    names = [*keys, "ends_sha256"]
+    return ends.repartition(*keys).sortWithinPartitions(*keys, "member").mapInArrow(
+        run, "depth bigint, conv_id bigint, ends_sha256 string")
+
+
+def conversation_tree(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The prefix trie of conversations, with a digest of those that end at each node."""
+    nodes, ends = prefix_trie.trie(turns, conversations)
+    return nodes.join(_member_digests(ends), ["depth", "conv_id"], "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves",
+        F.col("saved_chars").alias("saved_tokens"),
+        F.coalesce("ends_sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("ends_sha256"))
