@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from botwatch.functions.addresses import ipv4_subnet24
-from botwatch.functions.times import day_of, day_of_seconds, epoch_seconds, ts_lit
+from botwatch.functions.times import day_of, day_of_seconds, epoch_seconds, tick_of, ts_lit
 from botwatch.operators.islands import island_starts, previous_near
 from botwatch.operators.joins import BROADCAST_ROWS
 
@@ -35,6 +35,20 @@ def _micros(td: timedelta) -> int:
     return int(td.total_seconds() * 1_000_000)
 
 
+def registry_rows(detections: DataFrame, written_at: Column | str = "detected_at") -> DataFrame:
+    """Detections in the form of the blacklist log; expiry counts from ``written_at``.
+
+    By default a detection is written when it is made, at its window's end.
+    Keys and times follow from the detection, so a replay gives the same rows.
+    """
+    at = F.col(written_at) if isinstance(written_at, str) else written_at
+    rows = detections.withColumn("written_at", at)
+    batch = F.col("batch_id") if "batch_id" in detections.columns else tick_of("detected_at")
+    return rows.select(
+        F.xxhash64("ip", "written_at").alias("entry_key"), batch.alias("batch_id"), "ip", "events",
+        "categories", "view_click_ratio", "views", "clicks", "detected_at", "written_at")
+
+
 def with_expiry(log: DataFrame, ttl: timedelta = DEFAULT_TTL) -> DataFrame:
     """Add ``expires_at = written_at + ttl``."""
     return log.withColumn(
