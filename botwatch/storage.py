@@ -15,6 +15,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from botwatch import schemas
+from botwatch.session import run_dir
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet under the shared folder and read it back.
+
+    Cuts the lineage like a checkpoint: work done before is not repeated when
+    an executor is lost later.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 # Rows that one task writes for one batch.
