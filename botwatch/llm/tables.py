@@ -1,4 +1,4 @@
-"""Intermediate tables in the cluster's shared folder, and joins with tables of one row a key."""
+"""Intermediate tables, and joins with tables of one row a key."""
 
 from __future__ import annotations
 
@@ -6,23 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from botwatch.operators.joins import BROADCAST_ROWS
-from botwatch.session import run_dir
+from botwatch.storage import stored
+
+__all__ = ["looked_up", "stored"]
 
 # Parts into which a key's rows are dealt when both sides are shuffled.
 SALTS = 16
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet under the shared folder and read it back.
-
-    Cuts the lineage like a checkpoint: when an executor is lost later, its
-    tasks read the files again instead of repeating the work before them.
-    """
-    path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def looked_up(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner",
               broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Join ``rows`` with a table that holds each key once, whatever a key's share of the rows.
