@@ -93,6 +93,21 @@ def keyed_at(log: DataFrame, as_of: datetime, ttl: timedelta = DEFAULT_TTL) -> D
     return keyed(live_writes(log, as_of, ttl), ttl)
 
 
+def shared_at(log: DataFrame, as_of: datetime, ttl: timedelta = DEFAULT_TTL) -> DataFrame:
+    """Keyed blacklist over the writes of several detectors (column ``detector``).
+
+    Of writes at one time, that of the detector whose name sorts first counts.
+    ``detectors`` is the number of detectors with a live write for the IP.
+    """
+    metrics = ["detector", "events", "categories", "view_click_ratio", "views", "clicks", "written_at"]
+    newest_first = F.struct(-F.unix_micros("written_at"), "detector", "entry_key")
+    per_ip = live_writes(log, as_of, ttl).groupBy("ip").agg(
+        F.min_by(F.struct(*metrics), newest_first).alias("w"),
+        F.size(F.collect_set("detector")).cast("bigint").alias("detectors"))
+    return with_expiry(per_ip.select("ip", "w.*", "detectors"), ttl).select(
+        "ip", *metrics, "expires_at", "detectors")
+
+
 def unkeyed_at(log: DataFrame, as_of: datetime, ttl: timedelta = DEFAULT_TTL) -> DataFrame:
     """Every write alive at ``as_of``; each write expires on its own."""
     return live_writes(log, as_of, ttl)

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from botwatch import storage
 from botwatch.functions import messages
-from botwatch.operators import feed, profiles
+from botwatch.operators import blacklist, feed, profiles
 from botwatch.session import run_dir
 from botwatch.sources.tables import (consumer_offsets, event_store, partner_feed,
                                      partner_files)
+from botwatch.storage import BlacklistLog
 from botwatch.streaming import catch_up
 
 # The partner topic the detector subscribes to.
@@ -144,23 +145,30 @@ def feed_to_event_store(spark: SparkSession, data_dir: str) -> DataFrame:
 BOT_LOG_COLUMNS = ["ip", "events", "categories", "view_click_ratio", "views", "clicks"]
 
 
-def file_batch_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Batch detection over all partner log files, written to the blacklist.
+def detect_in_all_files(spark: SparkSession, data_dir: str, log: BlacklistLog, base: str) -> None:
+    """Profile each IP over all partner log files and write the bots to the blacklist log.
 
-    Lines are parsed; rejects go to a quarantine table with file, line and
-    reason.  Accepted events are profiled per IP over the whole input and the
-    bots are written to a blacklist table, which is returned as read back.
+    A detection is written when the last file was dropped.  Rejected lines go
+    to a quarantine table under ``base`` with file, line and reason.
     """
-    base = run_dir(spark, "file-detect")
-    p = feed.parse_lines(partner_files(spark, data_dir)).cache()
+    lines = partner_files(spark, data_dir)
+    p = feed.parse_lines(lines).cache()
     try:
-        feed.rejected(p, feed.LINE, "line").write.parquet(f"{base}/quarantine")
-        events = feed.accepted(p, feed.LINE)
-        bots = profiles.identify_bots(profiles.shortlist(events))
-        bots.write.parquet(f"{base}/blacklist")
+        feed.rejected(p, feed.LINE, "line").write.mode("overwrite").parquet(f"{base}/quarantine")
+        bots = profiles.identify_bots(profiles.shortlist(feed.accepted(p, feed.LINE)))
+        dropped = lines.agg(F.max(F.unix_micros("dropped_at"))).first()[0]
+        at = F.timestamp_micros(F.lit(dropped).cast("bigint"))
+        log.write(blacklist.registry_rows(bots.withColumn("detected_at", at)), "file_batch_detection")
     finally:
         p.unpersist()
-    return spark.read.parquet(f"{base}/blacklist").select(*BOT_LOG_COLUMNS)
+
+
+def file_batch_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batch detection over all partner log files, as the blacklist log then holds it."""
+    base = run_dir(spark, "file-detect")
+    log = BlacklistLog.create(spark, f"{base}/blacklist")
+    detect_in_all_files(spark, data_dir, log, base)
+    return log.read().select(*BOT_LOG_COLUMNS)
 
 
 # Reference SQL (DuckDB, tables as views under their names) for the jobs

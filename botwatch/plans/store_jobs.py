@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from botwatch import storage
+from botwatch.functions.times import tick_start
 from botwatch.operators import accumulate, profiles, sessions, traffic, windows
+from botwatch.operators.blacklist import registry_rows
 from botwatch.operators.ranking import global_rank
 from botwatch.rules import DEFAULT_RULES
 from botwatch.session import run_dir
 from botwatch.sources.tables import event_store, rule_sets
+from botwatch.storage import BlacklistLog
 
 
 def event_store_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -364,16 +366,18 @@ FROM event_store GROUP BY batch_id
 """
 
 
+def detect_in_store(spark: SparkSession, data_dir: str, log: BlacklistLog) -> None:
+    """Replay store-until-detection over the stored write batches; log each bot at its batch's end."""
+    found = accumulate.accumulating_bots(event_store(spark, data_dir), DEFAULT_RULES)
+    log.write(registry_rows(found, tick_start(F.col("batch_id") + 1)), "accumulating_bots")
+
+
 def accumulating_bots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the store-until-detection job over the stored write batches.
+    """The store-until-detection job over the stored write batches, as the blacklist log holds it."""
+    log = BlacklistLog.create(spark, run_dir(spark, "accumulating-bots"))
+    detect_in_store(spark, data_dir, log)
+    return log.read().select(*accumulate.ACCUMULATED_COLUMNS)
 
-    Detections are appended to a blacklist log partitioned by batch, so a
-    replayed batch replaces its own detections; the log is returned.
-    """
-    found = accumulate.accumulating_bots(event_store(spark, data_dir), DEFAULT_RULES)
-    path = run_dir(spark, "accumulating-bots")
-    storage.append_detections(found, path)
-    return spark.read.schema(found.schema).parquet(path).select(*accumulate.ACCUMULATED_COLUMNS)
 
 RULE_SET_SWEEP_SQL = """
 WITH w AS (

@@ -9,6 +9,7 @@ batch replaces its own partition and nothing else.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,6 +74,37 @@ def append_detections(detections: DataFrame, path: str) -> None:
     append_batches(detections, path)
 
 
+@dataclass(frozen=True)
+class BlacklistLog:
+    """The blacklist log that all detectors write to, in the form its readers use.
+
+    A detector writes in numbered parts, as a stream does per micro-batch.
+    Writing a part again replaces it, so a re-run adds nothing, and detectors
+    can run in any order or at once.
+    """
+
+    spark: SparkSession
+    path: str
+
+    @classmethod
+    def create(cls, spark: SparkSession, path: str) -> BlacklistLog:
+        """A log that can be read before the first detection."""
+        log = cls(spark, path)
+        log.write(spark.createDataFrame([], schemas.BOT_REGISTRY), "none")
+        return log
+
+    def write(self, rows: DataFrame, detector: str, part: int = 0) -> None:
+        """Write one part of a detector's rows."""
+        rows.select(*schemas.BOT_REGISTRY.fieldNames()).write.mode("overwrite").parquet(
+            f"{self.path}/detector={detector}/part={part}")
+
+    def read(self) -> DataFrame:
+        """All writes, each with its ``detector``."""
+        schema = T.StructType([*schemas.BOT_REGISTRY, T.StructField("detector", T.StringType()),
+                               T.StructField("part", T.LongType())])
+        return self.spark.read.schema(schema).parquet(self.path).drop("part")
+
+
 def keyed_append(rows: DataFrame, path: str, key: str, order: Sequence[str],
                  schema: T.StructType) -> None:
     """Save rows to a table keyed by ``key`` in append mode; stored keys keep their row.
