@@ -42,18 +42,14 @@ def blacklist_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def blacklist_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the keyed blacklist: per IP the last write; expiry is not applied.
 
-    Each upsert writes the table's next version beside the last one, so
-    readers never see half a table.  The last batch is written twice here to
-    show that a retry changes nothing.
+    The last batch is written again here, which changes nothing.
     """
-    path = run_dir(spark, "blacklist-upsert")
+    table = storage.KeyedBlacklist(spark, run_dir(spark, "blacklist-upsert"))
     log = bot_registry(spark, data_dir)
-    blacklist.latest_per_ip(log).write.parquet(f"{path}/version-1")
-    table = spark.read.schema(log.schema).parquet(f"{path}/version-1")
+    table.upsert(log, 1)
     last = log.agg(F.max("batch_id").alias("batch_id"))
-    blacklist.upserted(table, log.join(last, "batch_id", "left_semi")).write.parquet(
-        f"{path}/version-2")
-    return blacklist.keyed(spark.read.schema(log.schema).parquet(f"{path}/version-2"), TTL)
+    table.upsert(log.join(last, "batch_id", "left_semi"), 2)
+    return blacklist.keyed(table.read(), TTL)
 
 
 def blacklist_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,11 +11,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from botwatch import schemas
+from botwatch.operators.blacklist import upserted
 from botwatch.session import run_dir
 
 
@@ -30,15 +32,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-# Rows that one task writes for one batch.
-FILE_ROWS = 5_000_000
-
-
 def by_batch(df: DataFrame, partition_col: str) -> DataFrame:
-    """Cluster rows by batch; batches of more than ``FILE_ROWS`` rows go to several tasks."""
-    largest = df.groupBy(partition_col).count().agg(F.max("count")).first()[0] or 0
-    files = max(1, -(-largest // FILE_ROWS))
-    return df.repartition(partition_col, F.pmod(F.xxhash64(*df.columns), F.lit(files)))
+    """Cluster rows by batch for writing.
+
+    Adaptive execution then splits the batches that are large and puts small
+    ones together, by the sizes it sees, so the rows are computed once.
+    """
+    return df.hint("rebalance", partition_col)
 
 
 def append_batches(df: DataFrame, path: str, partition_col: str = "batch_id") -> None:
@@ -105,6 +105,61 @@ class BlacklistLog:
         return self.spark.read.schema(schema).parquet(self.path).drop("part")
 
 
+# Parts of a keyed table; an upsert rewrites those that hold its keys.
+BUCKETS = 64
+
+
+@dataclass(frozen=True)
+class KeyedBlacklist:
+    """The blacklist with one row per IP, in buckets by a hash of the IP.
+
+    An upsert writes the buckets that it touches anew, beside the old ones, and
+    then a list of the buckets that are valid.  Readers go by the latest list,
+    so they never see half an upsert.  Upserts are numbered; one that is
+    repeated starts from the same table and replaces what it wrote.
+    """
+
+    spark: SparkSession
+    path: str
+
+    def _valid(self, before: int | None = None) -> dict[int, int]:
+        """For each bucket the upsert that wrote it last."""
+        try:
+            lists = self.spark.read.schema("bucket int, upsert bigint, number bigint").parquet(
+                f"{self.path}/valid")
+        except AnalysisException as err:
+            if err.getCondition() == "PATH_NOT_FOUND":
+                return {}
+            raise
+        if before is not None:
+            lists = lists.where(F.col("number") < before)
+        newest = lists.agg(F.max("number")).first()[0]
+        return {r.bucket: r.upsert for r in lists.where(F.col("number") == newest).collect()}
+
+    def _rows(self, valid: dict[int, int]) -> DataFrame:
+        if not valid:
+            return self.spark.createDataFrame([], schemas.BOT_REGISTRY)
+        return self.spark.read.schema(schemas.BOT_REGISTRY).parquet(
+            *[f"{self.path}/data/upsert={n}/bucket={b}" for b, n in valid.items()])
+
+    def read(self) -> DataFrame:
+        """Each IP's last write."""
+        return self._rows(self._valid())
+
+    def upsert(self, writes: DataFrame, number: int) -> None:
+        """Add blacklist rows; a later write of an IP replaces its row."""
+        bucket = F.pmod(F.hash("ip"), F.lit(BUCKETS)).alias("bucket")
+        valid = self._valid(number)
+        touched = [r.bucket for r in writes.select(bucket).distinct().collect()]
+        old = self._rows({b: valid[b] for b in touched if b in valid})
+        rows = upserted(old, writes.select(*old.columns))
+        by_batch(rows.select("*", bucket), "bucket").write.mode("overwrite").partitionBy("bucket").parquet(
+            f"{self.path}/data/upsert={number}")
+        valid |= dict.fromkeys(touched, number)
+        self.spark.createDataFrame(list(valid.items()), "bucket int, upsert bigint").coalesce(
+            1).write.mode("overwrite").parquet(f"{self.path}/valid/number={number}")
+
+
 def keyed_append(rows: DataFrame, path: str, key: str, order: Sequence[str],
                  schema: T.StructType) -> None:
     """Save rows to a table keyed by ``key`` in append mode; stored keys keep their row.
