@@ -112,11 +112,12 @@ def _member_text(v: Column, name: str, message: Column) -> Column:
     """A string member as is, a number or boolean as its JSON text, null when null.
 
     Text members of a repaired message hold no quote, so the quoted name
-    followed by a number can only be the member itself.
+    followed by a number can only be the member itself.  Of a repeated member
+    the last value counts.
     """
-    sent = F.regexp_extract(message, rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    sent = F.regexp_extract(message, rf'(?s).*"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
     return (F.when(v.isNull() | (_kind(v) == "VOID"), F.lit(None).cast("string"))
-            .when((_kind(v) != "STRING") & (sent != ""), sent).otherwise(v.cast("string")))
+            .when(~_kind(v).isin("STRING", "BOOLEAN") & (sent != ""), sent).otherwise(v.cast("string")))
 
 
 def read(text: Column | str) -> Column:
@@ -131,9 +132,11 @@ def parse(text: Column | str) -> Column:
     return event(read(text))
 
 
-def event(members: Column) -> Column:
+def event(members: Column, strict: bool = True) -> Column:
     """Turn the members of a message into an event struct with a reject reason.
 
+    Unless ``strict``, members other than the event's are ignored.
+
     Fields: ``unix_time`` (BIGINT, 0 when missing or null; a fraction is
     truncated toward zero), ``category``, ``ip``, ``type`` (STRING, null when
     missing or null), ``event_time`` (TIMESTAMP of ``unix_time``) and
@@ -143,7 +146,7 @@ def event(members: Column) -> Column:
     """
     raw, message, keys = members["raw"], members["message"], members["keys"]
     malformed = raw.isNull() | raw["_corrupt"].isNotNull()
-    unknown = F.coalesce(
+    unknown = F.lit(strict) & F.coalesce(
         F.exists(keys, lambda k: ~k.isin(*EVENT_MEMBERS)), F.lit(False))
 
     ut = raw["unix_time"]
@@ -153,7 +156,7 @@ def event(members: Column) -> Column:
     ut_numeric = (ut_kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
                   | ut_kind.startswith("DECIMAL")
                   | ((ut_kind == "STRING") & ut_text.rlike(_NUMBER_TEXT)))
-    dec = F.when(ut_numeric, ut_text.try_cast("decimal(38,9)"))
+    dec = F.when(ut_numeric, ut_text.try_cast("decimal(38,24)"))
     whole = F.when(ut_text.rlike(_PLAIN_NUMBER),
                    F.regexp_extract(ut_text, _PLAIN_NUMBER, 1).try_cast("bigint")).otherwise(
         dec.try_cast("bigint"))
@@ -177,6 +180,23 @@ def event(members: Column) -> Column:
     )
 
 
+def unwrapped(text: Column | str) -> Column:
+    """The event object of a repaired message: its ``payload`` if that is an object, else itself.
+
+    Null when the object has none of the event members.  One level is unwrapped.
+    """
+    t = _col(text)
+    payload = F.from_json(t, "payload variant", _JSON_OPTIONS)["payload"]
+    # The payload as it was sent, so that numbers keep their text; what follows it is ignored.
+    # Other objects may have a member of that name, so the first and the last one are tried.
+    anew = F.to_json(payload)
+    keys = F.array_sort(F.json_object_keys(anew))
+    sent = [F.regexp_extract(t, rf'(?s){skip}"payload"\s*:\s*(\{{.*)', 1) for skip in ("", ".*")]
+    inner = F.coalesce(*[F.when(F.array_sort(F.json_object_keys(s)) == keys, s) for s in sent], anew)
+    whole = F.when(_kind(payload).startswith("OBJECT"), inner).otherwise(t)
+    return F.when(F.exists(F.json_object_keys(whole), lambda k: k.isin(*EVENT_MEMBERS)), whole)
+
+
 def serialize(ip: Column | str = "ip", type_: Column | str = "type",
               unix_time: Column | str = "unix_time",
               category: Column | str = "category") -> Column:

@@ -55,6 +55,21 @@ def rejected(parsed_rows: DataFrame, keep: Sequence[str] = POSITION,
         *keep, F.col(text).alias("value"), F.col("p.reason").alias("reason"))
 
 
+def recovered(parsed_rows: DataFrame, keep: Sequence[str] = POSITION, text: str = "value"
+              ) -> DataFrame:
+    """Events of messages that were rejected only for members the event doesn't know.
+
+    An envelope's payload is unwrapped, other members are ignored, and the event's
+    own are judged as always.
+    """
+    second = parsed_rows.where(F.col("p.reason") == messages.UNKNOWN_FIELD).select(
+        *keep, F.explode(F.array(messages.unwrapped(messages.repair(text)))).alias("_object")).where(
+        F.col("_object").isNotNull())
+    judged = second.select(*keep, F.explode(F.array(messages.read("_object"))).alias("_members")).select(
+        *keep, messages.event(F.col("_members"), strict=False).alias("p"))
+    return accepted(judged, keep)
+
+
 def parse_feed(feed: DataFrame, keep: Sequence[str] = POSITION) -> DataFrame:
     """Each position once, parsed."""
     return parsed(records(feed), "value", keep)

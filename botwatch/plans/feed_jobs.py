@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from botwatch import storage
 from botwatch.functions import messages
+from botwatch.functions.times import day_of, tick_of
 from botwatch.operators import blacklist, feed, profiles
 from botwatch.session import run_dir
 from botwatch.sources.tables import (consumer_offsets, event_store, partner_feed,
@@ -142,6 +143,27 @@ def feed_to_event_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(events.schema).parquet(f"{base}/events").select(*STORE_COLUMNS)
 
 
+def quarantine_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give messages quarantined for unknown members a second chance.
+
+    What can be recovered is added to the event store, the rest stays in
+    quarantine.  Both are written per arrival day, so a re-run replaces them.
+    """
+    base = run_dir(spark, "recovery")
+    keep = [*feed.POSITION, "kafka_ts"]
+    p = feed.parse_feed(partner_feed(spark, data_dir), keep).persist()
+    try:
+        found = feed.recovered(p, keep).withColumn("batch_id", tick_of("kafka_ts"))
+        left = feed.rejected(p, keep).join(found.select(*feed.POSITION), feed.POSITION, "left_anti")
+        for _ in range(2):  # the second time is a re-run
+            for rows, name in ((found, "events"), (left, "quarantine")):
+                storage.append_batches(rows.withColumn("day", day_of("kafka_ts")), f"{base}/{name}", "day")
+    finally:
+        p.unpersist()
+    return spark.read.schema(found.schema).parquet(f"{base}/events").select(
+        *feed.POSITION, "unix_time", "category", "ip", "type")
+
+
 BOT_LOG_COLUMNS = ["ip", "events", "categories", "view_click_ratio", "views", "clicks"]
 
 

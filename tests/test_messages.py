@@ -140,3 +140,15 @@ def test_each_message_is_read_once(spark, sf0001):
 
     plan = feed_jobs.parse_events(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     assert 1 <= plan.count("from_json") <= 2
+
+
+def test_repeated_members_and_exponents_are_exact(spark):
+    cases = {
+        '{"unix_time":5,"unix_time":7}': (7, None),
+        '{"unix_time":"5","unix_time":7,"category_id":1,"category_id":true}': (7, "true"),
+        '{"unix_time":1.7000000009999999999e9}': (1_700_000_000, None),
+        '{"unix_time":"-1.99999999999e0","category_id":1.50}': (-1, "1.50"),
+    }
+    rows = spark.createDataFrame([(t,) for t in cases], "t string")
+    got = {r.t: (r.e.unix_time, r.e.category) for r in rows.select("t", messages.parse("t").alias("e")).collect()}
+    assert got == cases
