@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from botwatch.functions.addresses import ipv4_subnet24
 from botwatch.functions.times import day_of, day_of_seconds, epoch_seconds, tick_of, ts_lit
 from botwatch.operators.islands import island_starts, previous_near
-from botwatch.operators.joins import BROADCAST_ROWS
+from botwatch.operators.joins import BROADCAST_ROWS, broadcast_if_small
 
 DEFAULT_TTL = timedelta(days=5)
 
@@ -272,6 +272,65 @@ def blocked_traffic_share(events: DataFrame, log: DataFrame,
                         F.try_divide(F.col("blocked_events").cast("double"), F.col("events"))))
 
 
+_DAY_US = 86_400_000_000
+
+
+def _lifetime(gap_us: Column) -> Column:
+    """The shortest time to live, in days, that outlasts a gap."""
+    return F.floor(gap_us / F.lit(_DAY_US)) + 1
+
+
+def ttl_sweep(events: DataFrame, log: DataFrame, longest: int = 10) -> DataFrame:
+    """Blocked traffic and live IPs per UTC day, for each time to live from 1 to ``longest`` days.
+
+    An event is blocked under every time to live longer than the time since its
+    IP's latest write, so one pass finds each event's shortest one, and the
+    counts are summed up.  Live IPs are those at the midnight that ends the day.
+    Columns: ttl_days, day, events, blocked_events, blocked_share, live_ips.
+    """
+    timed = events.where(F.col("unix_time") > 0)
+    day = F.floor(F.col("unix_time") / 86400)
+    totals = timed.groupBy(day.alias("d")).agg(F.count(F.lit(1)).alias("events"))
+
+    writes = log.select("ip", F.unix_micros("written_at").alias("t")).where("ip IS NOT NULL").distinct()
+    listed = broadcast_if_small(writes.select("ip").distinct())
+    per_second = timed.join(listed, "ip").groupBy("ip", "unix_time").agg(F.count(F.lit(1)).alias("n"))
+    line = per_second.select("ip", (F.col("unix_time") * 1_000_000).alias("t"), F.lit(None).cast("bigint")
+                             .alias("w"), "n").unionByName(
+        writes.select("ip", "t", F.col("t").alias("w"), F.lit(0).cast("bigint").alias("n")))
+    # The latest write so far: within the hour by a window over (ip, hour), before it from
+    # one row per (ip, hour), so a busy IP is spread over its hours.
+    line = line.withColumn("hour", F.floor(F.col("t") / _HOUR_US))
+    within = Window.partitionBy("ip", "hour").orderBy("t").rangeBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    before = Window.partitionBy("ip").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = line.groupBy("ip", "hour").agg(F.max("w").alias("w")).select(
+        "ip", "hour", F.max("w").over(before).alias("earlier"))
+    since = line.withColumn("latest", F.max("w").over(within)).where("n > 0").join(
+        earlier, ["ip", "hour"]).select(
+        F.floor(F.col("t") / _DAY_US).alias("d"), "n",
+        _lifetime(F.col("t") - F.coalesce("latest", "earlier")).alias("ttl"))
+    blocked = since.where(F.col("ttl") <= longest).groupBy("d", "ttl").agg(
+        F.sum("n").alias("blocked"), F.lit(0).cast("bigint").alias("live"))
+
+    # A write is within the day before the next midnight, and a day older at each one after.
+    ends = writes.select("ip", F.ceil(F.col("t") / _DAY_US).alias("m")).distinct().select(
+        "ip", "m", F.explode(F.sequence(F.lit(1), F.lit(longest))).alias("ttl"))
+    live = (ends.groupBy("ip", (F.col("m") + F.col("ttl") - 2).alias("d")).agg(F.min("ttl").alias("ttl"))
+            .groupBy("d", "ttl").agg(F.lit(0).cast("bigint").alias("blocked"), F.count(F.lit(1)).alias("live")))
+    counts = blocked.unionByName(live).select(
+        "d", F.explode(F.sequence(F.col("ttl").cast("int"), F.lit(longest))).alias("ttl"), "blocked", "live"
+    ).groupBy("d", "ttl").agg(F.sum("blocked").alias("blocked"), F.sum("live").alias("live"))
+    every = totals.withColumn("ttl", F.explode(F.sequence(F.lit(1), F.lit(longest))))
+    blocked_events = F.coalesce("blocked", F.lit(0)).cast("bigint")
+    return every.join(counts, ["d", "ttl"], "left").select(
+        F.col("ttl").cast("bigint").alias("ttl_days"),
+        F.date_from_unix_date(F.col("d").cast("int")).alias("day"), "events",
+        blocked_events.alias("blocked_events"),
+        (blocked_events.cast("double") / F.col("events")).alias("blocked_share"),
+        F.coalesce("live", F.lit(0)).cast("bigint").alias("live_ips"))
+
+
 def clean_events(events: DataFrame, log: DataFrame, ttl: timedelta = DEFAULT_TTL) -> DataFrame:
     """Events minus those from IPs blacklisted at the event's time; columns unchanged."""
     cols = events.columns

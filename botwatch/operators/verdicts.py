@@ -18,7 +18,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from botwatch.functions.times import day_of_seconds, ts_lit
+from botwatch.operators.joins import broadcast_if_small
 from botwatch.operators.profiles import profile
+from botwatch.operators.windows import passing_windows
 from botwatch.rules import DEFAULT_RULES, BotRules
 
 PROFILE_METRICS = ["events", "views", "clicks", "categories"]
@@ -81,6 +83,31 @@ def agreement(events: DataFrame, verdicts: DataFrame, rules: BotRules = DEFAULT_
         F.count_if(~pred & pos).alias("fn"), F.count_if(~pred & ~pos).alias("tn"))
 
 
+def rule_set_precision(events: DataFrame, verdicts: DataFrame, rule_sets: list[dict]) -> DataFrame:
+    """How well each rule set tells bots from humans, by the analysts' labels.
+
+    A labelled IP-day is predicted bot when a window over its own events
+    passes; only events of labelled IP-days are put into windows.  Columns:
+    rule_id, rule_name, tp, fp, fn, tn, precision, recall, f1 (null where undefined).
+    """
+    marked = labels(verdicts)
+    timed = events.where(F.col("unix_time") > 0).withColumn("day", day_of_seconds("unix_time"))
+    own = timed.join(broadcast_if_small(marked.select("ip", "day")), ["ip", "day"])
+    found = passing_windows(own, rule_sets, ["ip", "day"]).select("rule_id", "ip", "day").distinct()
+    hits = found.join(marked, ["ip", "day"]).groupBy("rule_id").agg(
+        F.count_if(F.col("label") == 1).alias("tp"), F.count_if(F.col("label") == 0).alias("fp"))
+    names = events.sparkSession.createDataFrame(
+        [(int(r["rule_id"]), str(r["rule_name"])) for r in rule_sets], "rule_id bigint, rule_name string")
+    bots, humans = marked.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
+    counted = names.join(hits, "rule_id", "left").fillna(0, ["tp", "fp"]).withColumns(
+        {"fn": F.lit(bots) - F.col("tp"), "tn": F.lit(humans) - F.col("fp")})
+    tp, fp, fn = (F.col(c).cast("double") for c in ("tp", "fp", "fn"))
+    return counted.select(
+        "rule_id", "rule_name", *[F.col(c).cast("bigint").alias(c) for c in ("tp", "fp", "fn", "tn")],
+        F.try_divide(tp, tp + fp).alias("precision"), F.try_divide(tp, tp + fn).alias("recall"),
+        F.try_divide(2 * tp, 2 * tp + fp + fn).alias("f1"))
+
+
 def releases(blacklisted: DataFrame, verdicts: DataFrame, as_of: datetime) -> DataFrame:
     """Blacklist entries with their IP's latest ``verdict`` and whether it releases them.
 

@@ -10,6 +10,7 @@ category) per task, never the expanded rows.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -92,8 +93,8 @@ def top_candidates(events: DataFrame, k: int = 20, rules: BotRules = DEFAULT_RUL
                       "view_click_ratio", "categories")
 
 
-def rule_set_sweep(events: DataFrame, rule_sets: list[dict]) -> DataFrame:
-    """Bot windows and bot IPs found by each of several detection settings.
+def passing_windows(events: DataFrame, rule_sets: list[dict], keys: Sequence[str] = ("ip",)) -> DataFrame:
+    """Windows of each ``keys`` group that pass, under each of several detection settings.
 
     ``rule_sets`` holds dicts with rule_id, rule_name, events_limit,
     categories_limit, ratio_limit, window_seconds and slide_seconds: a small
@@ -110,7 +111,7 @@ def rule_set_sweep(events: DataFrame, rule_sets: list[dict]) -> DataFrame:
                  F.lit(math.gcd(int(r["window_seconds"]), int(r["slide_seconds"]))).alias("pane"))
         for r in rule_sets])
     tagged = events.where(F.col("ip").isNotNull()).select(
-        "ip", "category", "type", "unix_time", F.explode(settings).alias("rs"))
+        *keys, "category", "type", "unix_time", F.explode(settings).alias("rs"))
     # Panes of gcd(size, slide) seconds tile every window of a rule set, so
     # rows are first counted per (rule set, pane, ip, category) and only those
     # counts are expanded into windows.
@@ -118,7 +119,7 @@ def rule_set_sweep(events: DataFrame, rule_sets: list[dict]) -> DataFrame:
         F.col("rs.rule_id").alias("rule_id"), F.col("rs.size").alias("size"),
         F.col("rs.slide").alias("slide"),
         (F.floor(F.col("unix_time") / F.col("rs.pane")) * F.col("rs.pane")).alias("pane_start"),
-        "ip", "category",
+        *keys, "category",
     ).agg(F.count(F.lit(1)).alias("events"),
           F.count_if(is_type(VIEW)).alias("views"),
           F.count_if(is_type(CLICK)).alias("clicks"))
@@ -127,12 +128,12 @@ def rule_set_sweep(events: DataFrame, rule_sets: list[dict]) -> DataFrame:
     count = F.ceil(size / slide)
     starts = F.sequence(last_start - (count - 1) * slide, last_start, slide)
     windowed = panes.select(
-        "rule_id", "ip", "category", "events", "views", "clicks",
+        "rule_id", *keys, "category", "events", "views", "clicks",
         F.explode(F.filter(starts, lambda s: s + size > t)).alias("window_start"))
-    prof = (windowed.groupBy("rule_id", "window_start", "ip", "category")
+    prof = (windowed.groupBy("rule_id", "window_start", *keys, "category")
             .agg(F.sum("events").alias("events"), F.sum("views").alias("views"),
                  F.sum("clicks").alias("clicks"))
-            .groupBy("rule_id", "window_start", "ip")
+            .groupBy("rule_id", "window_start", *keys)
             .agg(F.sum("events").alias("events"), F.sum("views").alias("views"),
                  F.sum("clicks").alias("clicks"), F.count(F.lit(1)).alias("categories"))
             .withColumn("view_click_ratio", ratio()))
@@ -144,9 +145,14 @@ def rule_set_sweep(events: DataFrame, rule_sets: list[dict]) -> DataFrame:
                  F.lit(float(r["ratio_limit"])).alias("r"))
         for r in rule_sets])
     lim = F.filter(limits, lambda x: x["rule_id"] == F.col("rule_id"))[0]
-    flagged = prof.where(
+    return prof.where(
         (F.col("views") >= 1) & (F.col("clicks") >= 1) & (F.col("events") > lim["e"])
         & (F.col("categories") > lim["c"]) & (F.col("view_click_ratio") > lim["r"]))
+
+
+def rule_set_sweep(events: DataFrame, rule_sets: list[dict]) -> DataFrame:
+    """Bot windows and bot IPs found by each of several detection settings."""
+    flagged = passing_windows(events, rule_sets)
     found = flagged.groupBy("rule_id").agg(
         F.count(F.lit(1)).alias("bot_windows"), F.count_distinct("ip").alias("bot_ips"))
     names = events.sparkSession.createDataFrame(

@@ -118,6 +118,11 @@ def blocked_traffic_share(spark: SparkSession, data_dir: str) -> DataFrame:
                                            bot_registry(spark, data_dir), TTL)
 
 
+def blacklist_ttl_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Blocked traffic and blacklist size per day under times to live of 1 to 10 days."""
+    return blacklist.ttl_sweep(event_store(spark, data_dir), bot_registry(spark, data_dir))
+
+
 def clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored events minus those from IPs blacklisted at the event's time."""
     return blacklist.clean_events(event_store(spark, data_dir), bot_registry(spark, data_dir), TTL)
@@ -314,6 +319,28 @@ SELECT DATE '1970-01-01' + CAST(floor(unix_time / 86400) AS INTEGER) AS day, cou
        (count(*) FILTER (WHERE {_BLOCKED}))::DOUBLE / count(*) AS blocked_share
 FROM event_store e WHERE unix_time > 0 GROUP BY 1
 """
+BLACKLIST_TTL_SWEEP_SQL = """
+WITH e AS (
+  SELECT DATE '1970-01-01' + CAST(floor(unix_time / 86400) AS INTEGER) AS day, ip,
+         to_timestamp(unix_time) AS t
+  FROM event_store WHERE unix_time > 0
+), s AS (  -- since the latest write
+  SELECT e.day, e.t - max(r.written_at) AS gap
+  FROM (SELECT *, row_number() OVER () AS id FROM e) e
+  LEFT JOIN bot_registry r ON r.ip = e.ip AND r.written_at <= e.t GROUP BY e.id, e.day, e.t
+), l AS (
+  SELECT ttl, day, count(DISTINCT r.ip) AS live
+  FROM (SELECT DISTINCT day FROM e) d, range(1, 11) x(ttl), bot_registry r
+  WHERE r.written_at <= (day + 1)::TIMESTAMPTZ
+    AND r.written_at > (day + 1)::TIMESTAMPTZ - to_days(ttl::INTEGER) GROUP BY ALL
+), b AS (
+  SELECT ttl, day, count(*) AS events, count(*) FILTER (WHERE gap < to_days(ttl::INTEGER)) AS blocked
+  FROM s, range(1, 11) x(ttl) GROUP BY ALL
+)
+SELECT b.ttl AS ttl_days, b.day, events, blocked AS blocked_events, blocked / events AS blocked_share,
+       coalesce(live, 0) AS live_ips
+FROM b LEFT JOIN l ON l.ttl = b.ttl AND l.day = b.day
+"""
 CLEAN_EVENTS_SQL = f"SELECT * FROM event_store e WHERE NOT {_BLOCKED}"
 KEYED_TABLE_SAVE_SQL = """
 SELECT ip, batch_id, entry_key, events, categories, view_click_ratio, views, clicks,

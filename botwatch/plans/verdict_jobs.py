@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from botwatch.operators import blacklist, verdicts
 from botwatch.session import run_dir
-from botwatch.sources.tables import bot_registry, event_store, review_verdicts
+from botwatch.sources.tables import bot_registry, event_store, review_verdicts, rule_sets
 
 # Instant at which verdicts are applied to the blacklist.
 RELEASE_AT = datetime(2026, 3, 10, tzinfo=timezone.utc)
@@ -34,6 +34,12 @@ def learned_rule_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.fit_rule_limits(event_store(spark, data_dir), review_verdicts(spark, data_dir))
 
 
+def rule_set_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall of every stored rule set against the analysts' labels."""
+    settings = [r.asDict() for r in rule_sets(spark, data_dir).collect()]
+    return verdicts.rule_set_precision(event_store(spark, data_dir), review_verdicts(spark, data_dir), settings)
+
+
 def verdict_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live blacklist entries, released where analysts judged the IP human since.
 
@@ -116,3 +122,35 @@ SELECT e AS events_limit, c AS categories_limit, r::DOUBLE AS ratio_limit,
        CASE WHEN 2 * tp + fp + fn = 0 THEN 0.0 ELSE 2.0 * tp / (2 * tp + fp + fn) END AS f1
 FROM m ORDER BY f1 DESC, e DESC, c DESC, r DESC LIMIT 1
 """
+RULE_SET_PRECISION_SQL = """
+WITH lab AS (
+  SELECT ip, review_day AS day, sum(2 * is_bot - 1) > 0 AS bot
+  FROM review_verdicts WHERE is_bot IS NOT NULL GROUP BY ALL HAVING sum(2 * is_bot - 1) <> 0
+), e AS (
+  SELECT e.* , lab.day FROM event_store e JOIN lab ON e.ip = lab.ip
+   AND lab.day = DATE '1970-01-01' + CAST(floor(unix_time / 86400) AS INTEGER) WHERE unix_time > 0
+), w AS (  -- every window that holds an event of the IP-day
+  SELECT DISTINCT rule_id, ip, day,
+         (unix_time // slide_seconds - k) * slide_seconds AS start
+  FROM e, rule_sets, unnest(range(0, (window_seconds + slide_seconds - 1) // slide_seconds)) x(k)
+  WHERE (unix_time // slide_seconds - k) * slide_seconds + window_seconds > unix_time
+), p AS (
+  SELECT w.rule_id, w.ip, w.day
+  FROM w JOIN rule_sets r ON r.rule_id = w.rule_id JOIN e ON e.ip = w.ip AND e.day = w.day
+   AND unix_time >= start AND unix_time < start + window_seconds
+  GROUP BY w.rule_id, w.ip, w.day, start, events_limit, categories_limit, ratio_limit
+  HAVING count(*) > events_limit AND count(DISTINCT coalesce(category, chr(0))) > categories_limit
+     AND count(*) FILTER (WHERE type = 'view')
+         > ratio_limit * nullif(count(*) FILTER (WHERE type = 'click'), 0)
+), c AS (
+  SELECT rule_id, rule_name, count(*) FILTER (WHERE hit AND bot) AS tp,
+         count(*) FILTER (WHERE hit AND NOT bot) AS fp, count(*) FILTER (WHERE NOT hit AND bot) AS fn,
+         count(*) FILTER (WHERE NOT hit AND NOT bot) AS tn
+  FROM (SELECT r.rule_id, rule_name, bot,
+               EXISTS (SELECT 1 FROM p WHERE p.rule_id = r.rule_id AND p.ip = lab.ip AND p.day = lab.day) AS hit
+        FROM rule_sets r, lab) GROUP BY ALL
+)
+SELECT *, tp / nullif(tp + fp, 0) AS precision, tp / nullif(tp + fn, 0) AS recall,
+       2 * tp / nullif(2 * tp + fp + fn, 0) AS f1
+FROM c
+"""

@@ -21,6 +21,7 @@ CASES = [
     ("blacklist_diff", jobs.BLACKLIST_DIFF_SQL),
     ("blacklist_live_daily", jobs.BLACKLIST_LIVE_DAILY_SQL),
     ("blocked_traffic_share", jobs.BLOCKED_TRAFFIC_SHARE_SQL),
+    ("blacklist_ttl_sweep", jobs.BLACKLIST_TTL_SWEEP_SQL),
     ("clean_events", jobs.CLEAN_EVENTS_SQL),
     ("keyed_table_save", jobs.KEYED_TABLE_SAVE_SQL),
 ]
@@ -52,3 +53,9 @@ def test_table_catalog_reports_both_tables(spark, sf0001):
     assert all(r.exists for r in rows.values())
     assert rows["event_store"].rows == 3500
     assert rows["blacklist_log"].rows == 61
+
+
+def test_five_days_agree_with_the_blocked_traffic_share(spark, sf001):
+    five = jobs.blacklist_ttl_sweep(spark, sf001).where("ttl_days = 5")
+    share = jobs.blocked_traffic_share(spark, sf001)
+    assert sorted(map(tuple, five.select(*share.columns).collect())) == sorted(map(tuple, share.collect()))

@@ -15,6 +15,7 @@ from tests.compare import assert_same
 CASES = [
     ("verdict_conflicts", jobs.VERDICT_CONFLICTS_SQL),
     ("verdict_agreement", jobs.VERDICT_AGREEMENT_SQL),
+    ("rule_set_precision", jobs.RULE_SET_PRECISION_SQL),
     ("verdict_release", jobs.VERDICT_RELEASE_SQL),
     ("learned_rule_limits", jobs.LEARNED_RULE_LIMITS_SQL),
 ]
