@@ -7,11 +7,12 @@ probability of the good label by a logistic curve fitted on labelled texts
 that the dictionaries have not seen.
 
 Training reads at most ``max_rows`` labelled texts of each label, of any
-length.  The dictionaries learn from whole texts; one over ``SAMPLE_BYTES``
-gives blocks spread evenly from its start to its end, so what reaches the
-driver is bounded.  The curve is fitted on whole texts, and scoring reads every
-text whole, in any number.
-Null texts are scored as empty ones; repeated rows each get a score.
+length.  They are chosen by id, before any text is read.  The dictionaries learn
+from whole texts; of one over ``SAMPLE_BYTES`` the strings that recur most in it
+are kept, so what reaches the driver is bounded.  The curve is fitted on whole
+texts, and scoring reads every text whole, in any number.
+Null texts are scored as empty ones; repeated rows each get a score, and an
+empty table gives none.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from botwatch.llm.tables import stored
 BLOCK_BYTES = 2048
 DICT_BYTES = 65_536
 LEVEL = 3
+SEGMENT = 50  # bytes that the dictionary takes from a text at once
 SAMPLE_BYTES = 65_536
 PULL = 1e-3
 
@@ -42,29 +44,35 @@ class CompressionModel:
     weights: tuple[float, ...]
 
 
-def _spread(text: bytes, room: int) -> list[bytes]:
-    """All blocks of a text, or as many as there is room for, at even distances over all of it."""
-    starts = range(0, len(text), BLOCK_BYTES)
-    if len(text) > room:
-        starts = np.linspace(0, len(text) - BLOCK_BYTES, room // BLOCK_BYTES).astype(int)
-    return [text[i:i + BLOCK_BYTES] for i in starts]
+def _blocks(text: bytes) -> list[bytes]:
+    return [text[i:i + BLOCK_BYTES] for i in range(0, len(text), BLOCK_BYTES)]
+
+
+def _recurring(blocks: list[bytes], size: int) -> bytes:
+    """A zstandard dictionary of what recurs most in the blocks; empty if there is too little."""
+    try:
+        return zstandard.train_dictionary(size, blocks, k=SEGMENT, d=8).as_bytes()
+    except zstandard.ZstdError:
+        return b""
+
+
+def _condensed(text: bytes) -> list[bytes]:
+    """All blocks of a text, or those of its recurring strings if it is very long."""
+    blocks = _blocks(text)
+    return blocks if len(text) <= SAMPLE_BYTES else _blocks(_recurring(blocks, SAMPLE_BYTES)) or blocks[:1]
 
 
 def _dictionary(texts: list[list[bytes]]) -> bytes:
-    """Dictionary content: what recurs most in the blocks of all texts, or all of them if they fit."""
+    """What recurs most in the blocks of all texts, or all of them if they are few."""
     blocks = [b for text in texts for b in text]
-    if sum(map(len, blocks)) > DICT_BYTES:
-        try:
-            return zstandard.train_dictionary(DICT_BYTES, blocks, k=200, d=8).as_bytes()
-        except zstandard.ZstdError:  # too little variety to choose from
-            pass
-    return b"".join(_spread(b"".join(blocks), DICT_BYTES))
+    return _recurring(blocks, DICT_BYTES) or b"".join(blocks)[:DICT_BYTES]
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     if not content:
         return zstandard.ZstdCompressor(level=LEVEL)
-    words = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    # A trained dictionary brings its statistics of letters too; other content is taken as it is.
+    words = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_AUTO)
     words.precompute_compress(level=LEVEL)
     return zstandard.ZstdCompressor(dict_data=words, write_content_size=False,
                                     write_checksum=False)
@@ -75,7 +83,7 @@ def _features(texts: list[bytes], good: bytes, bad: bytes) -> np.ndarray:
     by_good, by_bad = _compressor(good), _compressor(bad)
     out = np.zeros((len(texts), 3))
     for k, text in enumerate(texts):
-        blocks = [text[i:i + BLOCK_BYTES] for i in range(0, len(text), BLOCK_BYTES)]
+        blocks = _blocks(text)
         g = sum(len(by_good.compress(b)) for b in blocks)
         b = sum(len(by_bad.compress(b)) for b in blocks)
         out[k] = 1.0, 10 * (b - g) / max(1, b + g), (b + g) / (2 * len(text) + 64)
@@ -96,24 +104,28 @@ def _fit(x: np.ndarray, y: np.ndarray) -> tuple[float, ...]:
     return tuple(float(v) for v in w)
 
 
-def train(labelled: DataFrame, text_col: str = "text", label_col: str = "quality",
-          max_rows: int = 2000) -> CompressionModel:
+def train(texts: DataFrame, labels: DataFrame | None = None, text_col: str = "text",
+          label_col: str = "quality", id_col: str = "doc_id", max_rows: int = 2000) -> CompressionModel:
     """Fit the dictionaries and the curve on rows labelled 1 (good) or 0 (bad).
 
+    ``labels`` has the label of an id; without it ``texts`` has the label itself.
     About half of the texts build the dictionary of their label, the rest fits
     the curve.  Without labelled rows every score is one half.
     """
-    text = F.coalesce(F.col(text_col), F.lit("")).alias("text")
-    good_rows, bad_rows = (
-        labelled.where(F.col(label_col) == label)
-        .select(F.lit(label).alias("label"), F.xxhash64(text).alias("key"), text)
-        .orderBy("key", "text").limit(max_rows) for label in (1, 0))
-    sample = stored(good_rows.unionByName(bad_rows), "labelled-texts")
+    marks = (texts if labels is None else labels).select(
+        F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"),
+        F.xxhash64(id_col).alias("key")).distinct()
+    good_rows, bad_rows = (marks.where(F.col("label") == label).orderBy("key", "id").limit(max_rows)
+                           for label in (1, 0))
+    # At most twice max_rows ids are broadcast, and each text stays where it is read.
+    chosen = F.broadcast(good_rows.unionByName(bad_rows))
+    sample = stored(texts.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
+                    .join(chosen, "id").select("label", "key", "text"), "labelled-texts")
     builds = F.col("key") % 2 == 0
 
     def cut(batches):
         for batch in batches:
-            blocks = [_spread(t.encode(), SAMPLE_BYTES) for t in batch.column(2).to_pylist()]
+            blocks = [_condensed(t.encode()) for t in batch.column(2).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(blocks, pa.list_(pa.binary()))],
                 ["label", "key", "blocks"])

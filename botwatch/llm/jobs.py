@@ -45,8 +45,8 @@ def compression_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(table_path(data_dir, "documents"))
     labels = spark.read.parquet(table_path(data_dir, "labels")).select("doc_id", "quality")
     held_out = maxent_lm.by_remainder(F.col("doc_id"), 3, 1)
-    labelled = docs.where(~held_out).select("doc_id", "text").join(labels, "doc_id")
-    scores = compression_classifier.score(docs, compression_classifier.train(labelled))
+    model = compression_classifier.train(docs, labels.where(~held_out))
+    scores = compression_classifier.score(docs, model)
     return scores.select("doc_id", held_out.alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
