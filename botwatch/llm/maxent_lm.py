@@ -135,6 +135,11 @@ def _pieces(values: np.ndarray):
         "cells": [flat[i:i + size].tobytes() for i in range(0, len(flat), size)]})
 
 
+def _by_core(texts: DataFrame) -> DataFrame:
+    """Texts in one partition per core, for tasks that each send a table as large as the model."""
+    return texts.coalesce(texts.sparkSession.sparkContext.defaultParallelism)
+
+
 def _company(texts: DataFrame, words: Words) -> np.ndarray:
     """Per named word, the summed random signs of the frequent words beside it."""
     signs = np.where(mixed_bits(np.arange(ANCHORS * SIGNS, dtype=U)) >> U(63), 1.0, -1.0)
@@ -156,7 +161,7 @@ def _company(texts: DataFrame, words: Words) -> np.ndarray:
                 total[:, i] += np.bincount(pairs // ANCHORS, n * signs[pairs % ANCHORS, i], named + 1)
         yield _pieces(total[:named])
 
-    return _summed(texts.mapInArrow(run, "piece int, cells binary"), (named, SIGNS))
+    return _summed(_by_core(texts).mapInArrow(run, "piece int, cells binary"), (named, SIGNS))
 
 
 def _clusters(points: np.ndarray) -> np.ndarray:
@@ -219,7 +224,7 @@ def _learned(texts: DataFrame, words: Words, prior: np.ndarray, buckets: int) ->
         weights *= seen
         yield _pieces(np.append(weights, np.float32(seen)))
 
-    total = _summed(texts.mapInArrow(run, "piece int, cells binary"),
+    total = _summed(_by_core(texts).mapInArrow(run, "piece int, cells binary"),
                     (TEMPLATES * buckets * CLASSES + 1,))
     return total[:-1].reshape(-1, CLASSES) / max(1.0, float(total[-1]))
 
