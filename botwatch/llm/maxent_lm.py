@@ -39,7 +39,8 @@ ANCHORS, SIGNS = 256, 16
 CLUSTERS, BINS = 9, 7
 CLASSES = CLUSTERS * BINS + 1
 TEMPLATES, BUCKETS = 4, 1 << 14  # buckets per template, at least
-BATCH = 1 << 16
+BATCH = 1 << 16  # tokens of one update
+ROWS = 1 << 11  # tokens worked on at once, so that they stay in the cache
 STEP, CALM = 0.5, 4.0
 END = U(0x656E64)
 
@@ -190,13 +191,37 @@ def _features(ranks: np.ndarray, sizes: np.ndarray, named: int, buckets: int) ->
                      for t, x in enumerate((*back, pair))], 1)
 
 
-def _log_chances(features: np.ndarray, prior: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Log probability of every class for every token."""
+def _scores(features: np.ndarray, prior: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Score of every class for every token, the best of a token being zero."""
     z = prior + weights[features[:, 0]]
     for t in range(1, TEMPLATES):
         z += weights[features[:, t]]
     z -= z.max(1, keepdims=True)
-    return z - np.log(np.exp(z).sum(1, keepdims=True))
+    return z
+
+
+def _log_chance(features: np.ndarray, target: np.ndarray, prior: np.ndarray, weights: np.ndarray
+                ) -> np.ndarray:
+    """Log probability of each token's own class."""
+    out = np.empty(len(target))
+    for lo in range(0, len(target), ROWS):
+        z, y = _scores(features[lo:lo + ROWS], prior, weights), target[lo:lo + ROWS]
+        own = z[np.arange(len(y)), y]
+        out[lo:lo + ROWS] = own - np.log(np.exp(z, out=z).sum(1))
+    return out
+
+
+def _slopes(features: np.ndarray, target: np.ndarray, prior: np.ndarray, weights: np.ndarray
+            ) -> np.ndarray:
+    """For every class, how far each token's probability of it is below the truth."""
+    out = np.empty((CLASSES, len(target)), np.float32)
+    for lo in range(0, len(target), ROWS):
+        z, y = _scores(features[lo:lo + ROWS], prior, weights), target[lo:lo + ROWS]
+        np.exp(z, out=z)
+        z *= -1 / z.sum(1, keepdims=True)
+        z[np.arange(len(y)), y] += 1
+        out[:, lo:lo + ROWS] = z.T
+    return out
 
 
 def _learned(texts: DataFrame, words: Words, prior: np.ndarray, buckets: int) -> np.ndarray:
@@ -213,9 +238,7 @@ def _learned(texts: DataFrame, words: Words, prior: np.ndarray, buckets: int) ->
                 features, target = _features(ranks[at], sizes, words.named, buckets), classes[at]
                 for lo in range(0, len(at), BATCH):
                     f, y = features[lo:lo + BATCH], target[lo:lo + BATCH]
-                    slope = -np.exp(_log_chances(f, prior, weights))
-                    slope[np.arange(len(y)), y] += 1
-                    by_class = np.ascontiguousarray(slope.T)
+                    by_class = _slopes(f, y, prior, weights)
                     for t in range(TEMPLATES):
                         mine, at_row, n = np.unique(f[:, t], return_inverse=True, return_counts=True)
                         sums = np.stack([np.bincount(at_row, s, len(mine)) for s in by_class])
@@ -301,10 +324,7 @@ def score(docs: DataFrame, model: LanguageModel, text_col: str = "text",
                 at = words.find(tokens)
                 features, target = _features(ranks[at], sizes, words.named, buckets), classes[at]
                 chance = -share[target]
-                for i in range(0, len(at), BATCH):
-                    y = target[i:i + BATCH]
-                    z = _log_chances(features[i:i + BATCH], prior, weights)
-                    chance[i:i + BATCH] += z[np.arange(len(y)), y] / np.log(10)
+                chance += _log_chance(features, target, prior, weights) / np.log(10)
                 text = np.repeat(np.arange(len(sizes)), sizes)
                 rare = at < 0
                 begins = np.cumsum(sizes) - sizes
