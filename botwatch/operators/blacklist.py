@@ -24,6 +24,7 @@ from botwatch.functions.addresses import ipv4_subnet24
 from botwatch.functions.times import day_of, day_of_seconds, epoch_seconds, tick_of, ts_lit
 from botwatch.operators.islands import island_starts, previous_near
 from botwatch.operators.joins import BROADCAST_ROWS, broadcast_if_small
+from botwatch.rules import DEFAULT_RULES, BotRules
 
 DEFAULT_TTL = timedelta(days=5)
 
@@ -272,6 +273,21 @@ def blocked_traffic_share(events: DataFrame, log: DataFrame,
                         F.try_divide(F.col("blocked_events").cast("double"), F.col("events"))))
 
 
+def partner_share(events: DataFrame, bots: DataFrame, rules: BotRules = DEFAULT_RULES) -> DataFrame:
+    """Per ``partner``: events, those within a detected window of their IP, and their share.
+
+    ``bots`` are detected windows.  An event counts once, however many windows
+    hold it.  Counts per IP come first, so a large partner is spread over tasks.
+    """
+    windows = bots.select("ip", F.col("window_start").alias("written_at"))
+    per_ip = mark_blocked(events, windows, rules.window).groupBy("partner", "ip").agg(
+        F.count(F.lit(1)).alias("events"), F.count_if("blocked").alias("bot_events"))
+    return (per_ip.groupBy("partner").agg(F.sum("events").alias("events"),
+                                          F.sum("bot_events").alias("bot_events"),
+                                          F.count_if(F.col("bot_events") > 0).alias("bot_ips"))
+            .withColumn("bot_share", F.col("bot_events").cast("double") / F.col("events")))
+
+
 _DAY_US = 86_400_000_000
 
 

@@ -8,7 +8,7 @@ ties and undecided IP-days have no label.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -17,9 +17,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from botwatch.functions.times import day_of_seconds, ts_lit
+from botwatch.functions.times import day_of_seconds, epoch_seconds, ts_lit
+from botwatch.operators.blacklist import DEFAULT_TTL, keyed_at, mark_blocked
 from botwatch.operators.joins import broadcast_if_small
 from botwatch.operators.profiles import profile
+from botwatch.operators.ranking import global_rank
 from botwatch.operators.windows import passing_windows
 from botwatch.rules import DEFAULT_RULES, BotRules
 
@@ -205,3 +207,22 @@ def fit_rule_limits(events: DataFrame, verdicts: DataFrame) -> DataFrame:
         F.coalesce(F.try_divide(2 * tp, 2 * tp + fp + fn), F.lit(0.0)).alias("f1"))
     return scored.orderBy(F.desc("f1"), F.desc("events_limit"), F.desc("categories_limit"),
                           F.desc("ratio_limit")).limit(1)
+
+
+def review_queue(log: DataFrame, events: DataFrame, verdicts: DataFrame, as_of: datetime,
+                 ttl: timedelta = DEFAULT_TTL) -> DataFrame:
+    """Live blacklist entries without a decided verdict, those that block most events first.
+
+    Columns: rank, ip, written_at, blocked_events.  Events blocked by any
+    write of the IP count, copies included; entries that block none come last.
+    """
+    judged = verdicts.where(F.col("is_bot").isNotNull() & (F.col("reviewed_at") <= ts_lit(as_of)))
+    waiting = keyed_at(log, as_of, ttl).join(judged.select("ip"), "ip", "left_anti").select("ip", "written_at")
+    past = events.where((F.col("unix_time") > 0) & (F.col("unix_time") < epoch_seconds(as_of)))
+    writes = log.join(waiting.select("ip"), "ip", "left_semi")
+    blocked = (mark_blocked(past.select("ip", "unix_time"), writes, ttl).where("blocked")
+               .groupBy("ip").agg(F.count(F.lit(1)).alias("n")))
+    entries = waiting.join(blocked, "ip", "left").select(
+        "ip", "written_at", F.coalesce("n", F.lit(0)).cast("bigint").alias("blocked_events"))
+    return global_rank(entries, [F.desc("blocked_events"), F.asc("ip")]).select(
+        "rank", "ip", "written_at", "blocked_events")

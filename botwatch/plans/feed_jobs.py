@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from botwatch import storage
 from botwatch.functions import messages
 from botwatch.functions.times import day_of, tick_of
-from botwatch.operators import blacklist, feed, profiles
+from botwatch.operators import blacklist, corrections, feed, profiles
+from botwatch.operators.windows import WINDOW_COLUMNS, windowed_bots
 from botwatch.session import run_dir
 from botwatch.sources.tables import (consumer_offsets, event_store, partner_feed,
                                      partner_files)
@@ -193,6 +194,33 @@ def file_batch_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.read().select(*BOT_LOG_COLUMNS)
 
 
+def partner_bot_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per partner, the share of its log files' events that lie in a detected bot window.
+
+    Bots are detected over all partners together.  The partner is the second
+    part of a file's path; files outside such a folder have none.
+    """
+    parts = F.split("file_name", "/")
+    lines = feed.accepted(feed.parse_lines(partner_files(spark, data_dir)), feed.LINE)
+    events = storage.stored(lines.where("unix_time > 0").select(
+        F.when(F.size(parts) > 2, F.get(parts, F.lit(1))).alias("partner"), "unix_time", "category",
+        "ip", "type"), "partner-events")
+    return blacklist.partner_share(events, windowed_bots(events))
+
+
+def late_event_correction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the events that came late change in the live detections.
+
+    The corrected detections are written as a new table.
+    """
+    arrivals = feed.timed_arrivals(partner_feed(spark, data_dir).where(F.col("topic") == PARTNER_TOPIC))
+    base = run_dir(spark, "late-correction")
+    found = storage.stored(corrections.late_corrections(arrivals), "late-profiles")
+    found.where("complete.is_bot").select(
+        *WINDOW_COLUMNS, "ip", "complete.*").drop("is_bot").write.parquet(f"{base}/detections")
+    return corrections.changes(found)
+
+
 # Reference SQL (DuckDB, tables as views under their names) for the jobs
 # above that need no message parsing.
 

@@ -12,6 +12,8 @@ from botwatch.sources.tables import bot_registry, event_store, review_verdicts,
 
 # Instant at which verdicts are applied to the blacklist.
 RELEASE_AT = datetime(2026, 3, 10, tzinfo=timezone.utc)
+# Instant for which the analysts' queue is made.
+REVIEW_AT = datetime(2026, 3, 9, tzinfo=timezone.utc)
 
 
 def verdict_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,6 +54,12 @@ def verdict_release(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("ip", "written_at", "verdict", "released")
 
 
+def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which blocked IPs the analysts should judge next, at ``REVIEW_AT``."""
+    return verdicts.review_queue(bot_registry(spark, data_dir), event_store(spark, data_dir),
+                                 review_verdicts(spark, data_dir), REVIEW_AT)
+
+
 # Reference SQL (DuckDB, tables as views under their names).
 
 _LABELLED_SQL = """
@@ -93,6 +101,26 @@ SELECT live.ip, written_at, is_bot AS verdict,
        coalesce(is_bot = 0 AND reviewed_at > written_at, false) AS released
 FROM live LEFT JOIN v ON live.ip = v.ip AND rn = 1
 """
+REVIEW_QUEUE_SQL = """
+WITH live AS (
+  SELECT ip, max(written_at) AS written_at FROM bot_registry
+  WHERE written_at <= TIMESTAMPTZ '2026-03-09 00:00:00+00' GROUP BY ip
+  HAVING max(written_at) + INTERVAL 5 DAY > TIMESTAMPTZ '2026-03-09 00:00:00+00'
+), waiting AS (
+  SELECT * FROM live WHERE ip NOT IN (
+    SELECT ip FROM review_verdicts
+    WHERE is_bot IS NOT NULL AND reviewed_at <= TIMESTAMPTZ '2026-03-09 00:00:00+00')
+), blocked AS (
+  SELECT ip, count(*) AS n FROM event_store e
+  WHERE to_timestamp(unix_time) < TIMESTAMPTZ '2026-03-09 00:00:00+00' AND EXISTS (
+    SELECT 1 FROM bot_registry r WHERE r.ip = e.ip AND r.written_at <= to_timestamp(e.unix_time)
+      AND to_timestamp(e.unix_time) < r.written_at + INTERVAL 5 DAY)
+  GROUP BY ip
+)
+SELECT row_number() OVER (ORDER BY coalesce(n, 0) DESC, ip COLLATE "C") AS rank, ip, written_at,
+       coalesce(n, 0) AS blocked_events
+FROM waiting LEFT JOIN blocked USING (ip)
+"""
 VERDICT_AGREEMENT_SQL = f"""
 WITH lp AS (SELECT *, views >= 1 AND clicks >= 1 AND events > 5 AND categories > 4
                       AND views::DOUBLE / clicks > 3 AS pred FROM ({_LABELLED_SQL}))

@@ -17,6 +17,7 @@ CASES = [
     ("verdict_agreement", jobs.VERDICT_AGREEMENT_SQL),
     ("rule_set_precision", jobs.RULE_SET_PRECISION_SQL),
     ("verdict_release", jobs.VERDICT_RELEASE_SQL),
+    ("review_queue", jobs.REVIEW_QUEUE_SQL),
     ("learned_rule_limits", jobs.LEARNED_RULE_LIMITS_SQL),
 ]
 
