@@ -65,9 +65,19 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
 
 
 def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One sampled segmentation of every document into vocabulary pieces."""
+    """One sampled segmentation of every document into vocabulary pieces.
+
+    ``lossless`` says whether the pieces, decoded again, give the whole text.
+    """
     docs = spark.read.parquet(table_path(data_dir, "documents"))
-    return piece_sampling.encode(docs, piece_sampling.read_vocabulary())
+    vocabulary = piece_sampling.read_vocabulary()
+    digest = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
+    marked = docs.select("text", F.struct("doc_id", digest.alias("digest")).alias("document"))
+    pieces = piece_sampling.encode(marked, vocabulary, F.col("document.doc_id"), id_col="document")
+    back = piece_sampling.decode(pieces.select(F.struct("*").alias("row"), "piece_ids"), vocabulary,
+                                 id_col="row")
+    same = F.sha2(F.col("text").cast("binary"), 256) == F.col("row.document.digest")
+    return back.select("row.document.doc_id", "row.n_pieces", "row.piece_ids", same.alias("lossless"))
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,9 @@ The random numbers come from the row's key, the run's place in the text and
 the step, so a text is cut the same way however the rows are partitioned.
 
 Characters without a piece, line breaks among them, become byte pieces, so
-decoding returns every text exactly.  Runs longer than ``MAX_RUN``
-characters are cut there.  Pieces of several spaces are not used.  Null and
+decoding returns every text exactly.  A run may have any length; it is
+filtered in parts where no piece crosses, which changes no probability.
+Pieces of several spaces are not used.  Null and
 empty texts give the single piece of the leading space that every text gets.
 """
 
@@ -24,10 +25,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_RUN = 256
 GROUP_CHARS = 2_000_000
 TABLE_BITS = 20
-_RUN = re.compile(r" ?[^ \n]{1,%d}|\n| " % MAX_RUN)
+_RUN = re.compile(r" ?[^ \n]+|\n| ")
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 UNKNOWN_WEIGHT = -12.0
 
@@ -124,7 +124,6 @@ def _edges(runs: list[str], lookup: _Lookup):
     sizes = np.fromiter(map(len, runs), np.int64, len(runs))
     ends = np.cumsum(sizes)
     n = len(codes)
-    place = np.arange(n) - np.repeat(ends - sizes, sizes)  # within its run
     left = np.repeat(ends, sizes) - np.arange(n)
     at, to, piece = [], [], []
     where, keys = np.arange(n), np.zeros(n, np.uint64)
@@ -144,7 +143,11 @@ def _edges(runs: list[str], lookup: _Lookup):
             to.append(where[~hit])
             piece.append(-1 - codes[where[~hit]].astype(np.int64))
     at, to, piece = map(np.concatenate, (at, to, piece))
-    # Nodes in the order of their place, so that all runs are filtered at once, place by place.
+    # Where no piece crosses from one character to the next, the parts before and after are independent.
+    crossing = np.cumsum(np.bincount(at, minlength=n) - np.bincount(to, minlength=n))
+    begins = np.flatnonzero(np.r_[True, crossing[:-1] == 0])
+    place = np.arange(n) - np.repeat(begins, np.diff(np.r_[begins, n]))  # within its part
+    # Nodes in the order of their place, so that all parts are filtered at once, place by place.
     order = np.lexsort((at, to, place[to]))
     at, to, piece = at[order], to[order], piece[order]
     weight = np.where(piece >= 0, lookup.weights[np.maximum(piece, 0)], UNKNOWN_WEIGHT)

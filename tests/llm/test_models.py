@@ -8,6 +8,7 @@ import os
 import re
 import textwrap
 from collections import Counter
+from fractions import Fraction
 from pathlib import Path
 
 import numpy as np
@@ -171,10 +172,10 @@ def test_many_sources_keep_their_target_weights(spark):
     assert len({slot for slot, _ in slots}) == 7990
     last = min(max(slot for slot, s in slots if s == name) for name in weights)
     assert last > 3000
-    big = 0
+    big, share = 0, Fraction(60) / sum(map(Fraction, weights.values()))
     for slot, s in slots:
         big += s == "big"
-        assert slot > last or abs(big - 0.6 * (slot + 1)) < 1
+        assert slot > last or abs(big - share * (slot + 1)) < 1
 
 
 def test_pieces_keep_the_order_of_the_mixture(spark, tmp_path):
@@ -191,12 +192,50 @@ def test_pieces_keep_the_order_of_the_mixture(spark, tmp_path):
             == Counter((r.doc_id, *r.piece_ids) for r in plain.collect()))
 
 
-def test_deviation_is_bounded_for_any_weights():
+def test_no_source_strays_a_block_whatever_the_weights():
     rng = np.random.default_rng(3)
     for n in (1, 2, 5, 20, 300):
         for spread in (0, 1, 4):
-            steps = source_mixing.tree_steps(dict(enumerate(np.exp(spread * rng.normal(size=n)))))
-            assert max(map(source_mixing.bound, steps.values())) < 1.7
+            weights = np.exp(spread * rng.normal(size=n)).tolist()
+            total, seen = sum(map(Fraction, weights)), Counter()
+            left = [3000] * n
+            for slot, s, block in source_mixing.schedule(weights, left):
+                if slot == 2000 or seen[s] == 3000:
+                    break
+                assert block == seen[s] and slot == sum(seen.values())
+                seen[s] += 1
+                if slot % 37 == 0 or n < 20:
+                    assert all(abs(seen[k] - Fraction(w) * (slot + 1) / total) < 1
+                               for k, w in enumerate(weights))
+
+
+def test_mixture_takes_any_columns_and_grows_its_blocks(spark):
+    docs = documents(spark)
+    named = docs.selectExpr("*", "'x' AS slot", "map('a', 1) AS place", "1 AS number", "2 AS weight")
+    rows = source_mixing.mixed(named)
+    assert rows.columns == [*docs.columns, "number", "weight", "slot", "place"]
+    assert rows.count() == docs.count()
+    many = spark.range(5000).selectExpr("id AS doc_id", "date_add(date'2026-01-01', int(id % 3)) AS source")
+    large = source_mixing.mix(many, max_blocks=50).collect()
+    assert len({(r.slot, r.place) for r in large}) == 5000 and len({r.slot for r in large}) <= 53
+    assert max(r.place for r in large) == 99
+
+
+def test_long_runs_are_not_cut(vocabulary):
+    # Made-up text without spaces: every piece may lie anywhere in it.
+    word = "internationalization"
+    lookup = piece_sampling._Lookup(vocabulary)
+    byte_ids = np.array(vocabulary.byte_ids)
+    for text in (word * 400, "\u65e5\u672c\u8a9e\u306e\u6587" * 2000, "x" * 5000):
+        ids = piece_sampling.encode_texts([text], np.array([7], np.uint64), lookup, byte_ids)[0]
+        assert piece_sampling.decode_ids(ids, vocabulary.pieces) == text
+    crossing = 0
+    for seed in range(200):
+        text = "q" * 252 + word
+        ids = piece_sampling.encode_texts([text], np.array([seed], np.uint64), lookup, byte_ids)[0]
+        ends = np.cumsum([len(vocabulary.pieces[i]) for i in ids])
+        crossing += 256 not in ends
+    assert crossing > 20
 
 
 def test_chat_turns_read_back_and_attachments_are_listed(spark):
