@@ -24,6 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from botwatch.llm.tables import stored
+
 # Short notices by SPDX identifier, as projects put them in file headers.
 TEMPLATES = {
     "MIT": ("Released under the MIT License.",
@@ -183,7 +185,8 @@ def scan(files: DataFrame, text_col: str = "text", path_col: str = "path",
                          F.regexp_extract(path_col, r"[^/]*$", 0).rlike(LICENSE_FILES).alias("whole"))
     kind = plain.schema["row"].dataType.simpleString()
     path = F.col(f"row.{path_col}")
-    own = (plain.mapInArrow(run, f"row {kind}, own_license string, score double")
+    # Stored without the texts: the files are matched once, and the result is read three times.
+    own = (stored(plain.mapInArrow(run, f"row {kind}, own_license string, score double"), "own-licenses")
            .select("*", F.regexp_extract(path, r"^(.*/)?[^/]*$", 1).alias("folder"),
                    F.regexp_extract(path, r"[^/]*$", 0).alias("name")))
     licensed = (own.where(F.col("name").rlike(LICENSE_FILES) & F.col("own_license").isNotNull())

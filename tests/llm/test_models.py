@@ -144,6 +144,18 @@ def test_search_finds_the_best_of_all_vectors(spark):
     assert topk_search.search(table.where("vec_id < 0"), F.lit(True)).count() == 0
 
 
+def test_search_over_many_cells_is_exact(spark, monkeypatch):
+    for name, size in {"SHARD_ROWS": 16, "BLOCK_ROWS": 4, "CELL_SHARDS": 2, "CELL_BLOCKS": 3}.items():
+        monkeypatch.setattr(topk_search, name, size)
+    cells = np.random.default_rng(5).integers(-3, 4, (400, 6))
+    table = spark.createDataFrame([(i, (v / 64).tolist()) for i, v in enumerate(cells)],
+                                  "vec_id bigint, embedding array<double>").repartition(5)
+    got = {tuple(r) for r in topk_search.search(table, F.col("vec_id") % 7 == 0, k=5).collect()}
+    scores = cells @ cells.T
+    assert got == {(q, n + 1, i, scores[q, i]) for q in range(0, 400, 7) for n, i in enumerate(
+        sorted((i for i in range(400) if i != q), key=lambda i: (-scores[q, i], i))[:5])}
+
+
 def test_sources_stay_within_a_block_of_their_share(spark):
     rows = [(i, "abc"[min(i % 7, 2)] if i % 11 else None) for i in range(4000)]
     docs = spark.createDataFrame(rows, "doc_id bigint, source string")
