@@ -22,6 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -225,6 +226,18 @@ def decode_ids(ids, pieces: tuple[bytes, ...]) -> str:
     return b"".join([pieces[i] for i in ids]).decode()[1:]
 
 
+def decode_lists(lists: pa.ListArray, pieces: pa.LargeBinaryArray) -> pa.Array:
+    """The texts that lists of piece ids stand for; a null list gives null."""
+    ends = np.r_[0, np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))]
+    spelled = pieces.take(lists.flatten())
+    # The pieces lie one after the other, so a text is a stretch of their bytes.
+    _, offsets, data = spelled.buffers()
+    starts = np.frombuffer(offsets, np.int64)[spelled.offset:][ends.astype(np.int64)]
+    texts = pa.LargeStringArray.from_buffers(len(lists), pa.py_buffer(starts), data)
+    plain = pc.utf8_slice_codeunits(texts, 1).cast(pa.string())
+    return pc.if_else(lists.is_null(), pa.scalar(None, pa.string()), plain)
+
+
 def _groups(texts: list[str]):
     """Slices of consecutive texts of about GROUP_CHARS characters, one text at least."""
     lo = size = 0
@@ -275,11 +288,9 @@ def decode(encoded: DataFrame, vocab: Vocabulary, ids_col: str = "piece_ids",
     shared = encoded.sparkSession.sparkContext.broadcast(vocab)
 
     def run(batches):
-        pieces = shared.value.pieces
+        pieces = pa.array(shared.value.pieces, pa.large_binary())
         for batch in batches:
-            texts = [None if x.as_py() is None else decode_ids(x.values.to_numpy(), pieces)
-                     for x in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())],
+            yield pa.RecordBatch.from_arrays([batch.column(0), decode_lists(batch.column(1), pieces)],
                                              ["id", "text"])
 
     kind = encoded.schema[id_col].dataType.simpleString()
