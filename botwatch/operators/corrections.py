@@ -1,14 +1,13 @@
 """Detections that differ between subsets of the same events.
 
 A stream misses events that come after their window closed, and a detector of
-one source misses what an IP sends elsewhere.  Each subset gets its own profile
-per (window, IP), all in one aggregation over the events, so no result has to
-be joined with another.
+one source misses what an IP sends elsewhere.  The subsets' profiles of an IP
+are worked out side by side, so no result has to be joined with another.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 from functools import reduce
 
@@ -16,31 +15,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from botwatch.operators.profiles import CLICK, VIEW, is_type, ratio
-from botwatch.operators.windows import WINDOW_COLUMNS, with_window
+from botwatch.operators.windows import (WINDOW_COLUMNS, counted, first_after, per_window, profile_runs,
+                                        sizes, span, span_length)
 from botwatch.rules import DEFAULT_RULES, BotRules
 
 METRICS = ["events", "categories", "view_click_ratio", "views", "clicks"]
 EVENT = ["unix_time", "category", "ip", "type"]
 
 
-def subset_profiles(events: DataFrame, subsets: Mapping[str, Column],
-                    rules: BotRules = DEFAULT_RULES) -> DataFrame:
-    """Per (window, IP) and subset, a struct of the profile's metrics and ``is_bot``.
+def subset_profiles(spans: DataFrame, subsets: Sequence[str], rules: BotRules = DEFAULT_RULES
+                    ) -> DataFrame:
+    """Per run of windows and IP, a struct of each subset's metrics and ``is_bot``.
 
-    A subset is a whole number per event and ``window``: how often the event counts in it.
+    ``spans`` are those of ``profile_runs``, with the ``subset`` that they count in.
     """
-    windowed = with_window(events.where(F.col("ip").isNotNull()),
-                           int(rules.window.total_seconds()), int(rules.slide.total_seconds()))
-    counted = windowed.select("window", "ip", "category", "type",
-                              *[n.cast("bigint").alias(s) for s, n in subsets.items()])
-    first, second = [], []
-    for s in subsets:
-        first += [F.sum(s).alias(f"{s}_events"),
-                  F.sum(F.when(is_type(VIEW), F.col(s)).otherwise(0)).alias(f"{s}_views"),
-                  F.sum(F.when(is_type(CLICK), F.col(s)).otherwise(0)).alias(f"{s}_clicks")]
-        second += [F.count_if(F.col(f"{s}_events") > 0).alias(f"{s}_categories"),
-                   *[F.sum(f"{s}_{m}").alias(f"{s}_{m}") for m in ("events", "views", "clicks")]]
-    sums = counted.groupBy("window", "ip", "category").agg(*first).groupBy("window", "ip").agg(*second)
+    runs = profile_runs(spans, ["ip"], span_length(rules), subsets)
 
     def judged(s: str) -> Column:
         named = {m: F.col(f"{s}_{m}") for m in METRICS}
@@ -49,9 +38,7 @@ def subset_profiles(events: DataFrame, subsets: Mapping[str, Column],
         return F.struct(*[c.alias(m) for m, c in named.items()], (seen & passes).alias("is_bot")).alias(s)
 
     ratios = {f"{s}_view_click_ratio": ratio(f"{s}_views", f"{s}_clicks") for s in subsets}
-    return sums.withColumns(ratios).select(
-        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "ip",
-        *[judged(s) for s in subsets])
+    return runs.withColumns(ratios).select("first", "last", "ip", *[judged(s) for s in subsets])
 
 
 def late_corrections(arrivals: DataFrame, delay: timedelta = timedelta(minutes=2),
@@ -61,10 +48,18 @@ def late_corrections(arrivals: DataFrame, delay: timedelta = timedelta(minutes=2
     ``arrivals`` are events with their time of arrival ``kafka_ts``.  A live
     window closes ``delay`` after its end.
     """
-    closes = F.unix_micros("window.end") + int(delay.total_seconds() * 1_000_000)
-    profiles = subset_profiles(arrivals, {
-        "complete": F.lit(1), "live": (F.unix_micros("kafka_ts") < closes).cast("int")}, rules)
-    return profiles.where("live.is_bot OR complete.is_bot")
+    size, slide = sizes(rules)
+    waits = size * 1_000_000 + int(delay.total_seconds() * 1_000_000)
+    still_open = first_after(F.unix_micros("kafka_ts") - waits, slide * 1_000_000)
+    first, last = F.col("first"), F.col("last")
+    begins = {"complete": first, "live": F.when(still_open.isNotNull(), F.greatest(first, still_open))}
+    views = F.array(*[F.struct(F.lit(s).alias("subset"), c.alias("first")) for s, c in begins.items()])
+    spans = arrivals.where(F.col("ip").isNotNull()).select(
+        "ip", "category", "type", "kafka_ts", *span(F.col("unix_time"), size, slide)).select(
+        "ip", "category", "type", last, F.inline(views)).where(F.col("first") <= last)
+    profiles = subset_profiles(counted(spans, "ip", "category", "subset", "first", "last"),
+                               list(begins), rules)
+    return per_window(profiles.where("live.is_bot OR complete.is_bot"), rules)
 
 
 def changes(corrections: DataFrame) -> DataFrame:
@@ -83,8 +78,13 @@ def bots_over_sources(sources: Mapping[str, DataFrame], rules: BotRules = DEFAUL
     rows = reduce(DataFrame.unionByName, [df.select(*EVENT, F.lit(s).alias("source"))
                                           for s, df in sources.items()])
     merged = rows.groupBy(*EVENT).agg(*[F.count_if(F.col("source") == s).alias(s) for s in sources])
-    profiles = subset_profiles(
-        merged, {"together": F.greatest(*sources)} | {s: F.col(s) for s in sources}, rules)
+    subsets = {"together": F.greatest(*sources)} | {s: F.col(s) for s in sources}
+    times = F.array(*[F.struct(F.lit(s).alias("subset"), n.alias("events")) for s, n in subsets.items()])
+    spans = merged.where(F.col("ip").isNotNull()).select(
+        "ip", "category", "type", *span(F.col("unix_time"), *sizes(rules)), F.inline(times)).where("events > 0")
+    spans = spans.withColumns({c: F.when(is_type(t), F.col("events")).otherwise(0)
+                               for c, t in (("views", VIEW), ("clicks", CLICK))}).drop("type")
     alone = reduce(Column.__or__, [F.col(f"{s}.is_bot") for s in sources])
-    return profiles.where("together.is_bot").select(
+    found = subset_profiles(spans, list(subsets), rules).where("together.is_bot")
+    return per_window(found, rules).select(
         *WINDOW_COLUMNS, "ip", *[f"together.{m}" for m in METRICS], (~alone).alias("hidden"))

@@ -22,7 +22,7 @@ from botwatch.operators.blacklist import DEFAULT_TTL, keyed_at, mark_blocked
 from botwatch.operators.joins import broadcast_if_small
 from botwatch.operators.profiles import profile
 from botwatch.operators.ranking import global_rank
-from botwatch.operators.windows import passing_windows
+from botwatch.operators.windows import passing_runs
 from botwatch.rules import DEFAULT_RULES, BotRules
 
 PROFILE_METRICS = ["events", "views", "clicks", "categories"]
@@ -95,7 +95,7 @@ def rule_set_precision(events: DataFrame, verdicts: DataFrame, rule_sets: list[d
     marked = labels(verdicts)
     timed = events.where(F.col("unix_time") > 0).withColumn("day", day_of_seconds("unix_time"))
     own = timed.join(broadcast_if_small(marked.select("ip", "day")), ["ip", "day"])
-    found = passing_windows(own, rule_sets, ["ip", "day"]).select("rule_id", "ip", "day").distinct()
+    found = passing_runs(own, rule_sets, ["ip", "day"]).select("rule_id", "ip", "day").distinct()
     hits = found.join(marked, ["ip", "day"]).groupBy("rule_id").agg(
         F.count_if(F.col("label") == 1).alias("tp"), F.count_if(F.col("label") == 0).alias("fp"))
     names = events.sparkSession.createDataFrame(

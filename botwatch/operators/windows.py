@@ -1,46 +1,131 @@
 """Sliding event-time windows: per-window IP profiles and bot detection.
 
-Windows are half-open ``[start, start + size)`` with starts at multiples
-of the slide since the epoch, so a row joins ``size / slide`` windows.  The
-expansion happens inside the scan's code-generated stage and is followed by
-a partial aggregation, so the shuffle carries one row per (window, ip,
-category) per task, never the expanded rows.
+Windows are half-open ``[start, start + size)`` with starts at multiples of the
+slide since the epoch; window ``n`` starts at ``n * slide``.  An event lies in
+``size / slide`` windows that follow each other, its span.  Spans are never
+copied into each of their windows to be counted: ``profile_runs`` adds a span
+where it begins and takes it off where it ends, which gives each IP's profile for
+runs of windows that hold the same events.  Only what a report returns is then
+written out per window.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from botwatch.functions.times import event_time
-from botwatch.operators.profiles import CLICK, VIEW, is_type, profile, ratio
+from botwatch.operators.profiles import CLICK, VIEW, is_type, ratio
 from botwatch.operators.ranking import top_k_per_group
 from botwatch.rules import DEFAULT_RULES, BotRules
 
 WINDOW_COLUMNS = ["window_start", "window_end"]
 
 
-def with_window(events: DataFrame, size_seconds: int, slide_seconds: int,
-                time_col: str | Column | None = None) -> DataFrame:
-    """Attach the sliding ``window`` struct of each row's event time.
+COUNTS = ["events", "views", "clicks"]
+# Windows that a task takes of one IP at a time, as a multiple of those that hold one event.
+BLOCK_SPANS = 8
 
-    ``time_col`` defaults to the timestamp of ``unix_time``.  Pass an arrival
-    timestamp to window by arrival instead.  For streams, pass the column
-    that carries the watermark.
-    """
-    t = event_time("unix_time") if time_col is None else (
-        F.col(time_col) if isinstance(time_col, str) else time_col)
-    return events.withColumn(
-        "window", F.window(t, f"{size_seconds} seconds", f"{slide_seconds} seconds"))
+
+def _floor_div(a: Column, b: Column | int) -> Column:
+    """Whole quotient rounded down, exact for large numbers too."""
+    b = b if isinstance(b, Column) else F.lit(b)
+    return ((a - F.pmod(a, b)) / b).cast("bigint")
+
+
+def first_after(t: Column, slide: Column | int) -> Column:
+    """Number of the first window that starts after ``t``, in the unit of ``slide``."""
+    return _floor_div(t, slide) + 1
+
+
+def span(t: Column, size: Column | int, slide: Column | int) -> list[Column]:
+    """Numbers of the first and last window that hold the second ``t``, as ``first`` and ``last``."""
+    return [first_after(t - size, slide).alias("first"), _floor_div(t, slide).alias("last")]
+
+
+def sizes(rules: BotRules = DEFAULT_RULES) -> tuple[int, int]:
+    """Size and slide of the windows in seconds."""
+    return int(rules.window.total_seconds()), int(rules.slide.total_seconds())
 
 
-def _flatten(df: DataFrame) -> DataFrame:
-    cols = [c for c in df.columns if c != "window"]
-    return df.select(F.col("window.start").alias("window_start"),
-                     F.col("window.end").alias("window_end"), *cols)
+def counted(events: DataFrame, *keys: str | Column) -> DataFrame:
+    """Events, views and clicks per ``keys``."""
+    return events.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("events"), F.count_if(is_type(VIEW)).alias("views"),
+        F.count_if(is_type(CLICK)).alias("clicks"))
+
+
+def profile_runs(spans: DataFrame, keys: Sequence[str], length: Column | int,
+                 subsets: Sequence[str] = ()) -> DataFrame:
+    """Profiles of each ``keys`` group: one row per run of windows with the same events.
+
+    ``spans`` has keys, category, first, last and the counts of each span, which
+    holds at most ``length`` windows.  The result has keys, the ``first`` and
+    ``last`` window of the run, events, views, clicks and categories.  With
+    ``subsets``, spans have a column ``subset``, and each subset's metrics come
+    side by side under its name (``live_events``).
+
+    Time is cut into blocks, so a busy IP is spread over many tasks.
+    """
+    width = (length if isinstance(length, Column) else F.lit(length)) * BLOCK_SPANS
+    by, part = [*keys, "_block"], ["subset"] if subsets else []
+    blocks = F.sequence(_floor_div(F.col("first"), width), _floor_div(F.col("last"), width))
+    cut = spans.where(F.col("first") <= F.col("last")).select("*", F.explode(blocks).alias("_block")).withColumns({
+        "first": F.greatest("first", F.col("_block") * width),
+        "last": F.least("last", (F.col("_block") + 1) * width - 1)}).repartition(*by)
+    # A category counts once per window: from where its earlier spans don't reach.
+    earlier = Window.partitionBy(*by, *part, "category").orderBy("first").rowsBetween(
+        Window.unboundedPreceding, -1)
+    fresh = cut.withColumn("_new", F.greatest("first", F.max("last").over(earlier) + 1))
+    new, none = F.col("_new") <= F.col("last"), F.lit(0).cast("bigint")
+
+    def change(at: Column, sign: int, counts: bool, categories: Column) -> Column:
+        return F.struct(at.alias("_at"), *[(F.col(c) * sign if counts else none).alias(c) for c in COUNTS],
+                        categories.alias("categories"))
+
+    changes = fresh.select(*by, *part, F.inline(F.array(
+        change(F.col("first"), 1, True, none),
+        change(F.when(new, F.col("_new")).otherwise(F.col("first")), 1, False, new.cast("bigint")),
+        change(F.col("last") + 1, -1, True, -new.cast("bigint")))))
+    metrics = {f"{s}_{c}" if s else c: F.when(F.col("subset") == s, F.col(c)).otherwise(0) if s else F.col(c)
+               for s in subsets or [""] for c in [*COUNTS, "categories"]}
+    sums = changes.groupBy(*by, "_at").agg(*[F.sum(c).alias(m) for m, c in metrics.items()])
+    line = Window.partitionBy(*by).orderBy("_at")
+    so_far = line.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    runs = sums.select(*keys, F.col("_at").alias("first"), (F.lead("_at").over(line) - 1).alias("last"),
+                       *[F.sum(m).over(so_far).alias(m) for m in metrics])
+    return runs.where(reduce(Column.__or__, [F.col(m) > 0 for m in metrics if m.endswith("events")]))
+
+
+def per_window(runs: DataFrame, rules: BotRules = DEFAULT_RULES) -> DataFrame:
+    """Write out runs: a row per window with its window_start and window_end."""
+    size, slide = sizes(rules)
+    start = F.col("_window") * slide
+    rest = [c for c in runs.columns if c not in ("first", "last")]
+    return runs.select(*rest, F.explode(F.sequence("first", "last")).alias("_window")).select(
+        F.timestamp_seconds(start).alias("window_start"), F.timestamp_seconds(start + size).alias("window_end"),
+        *rest)
+
+
+def span_length(rules: BotRules = DEFAULT_RULES) -> int:
+    """The most windows that hold one event."""
+    return math.ceil(rules.window / rules.slide)
+
+
+def _ip_runs(events: DataFrame, rules: BotRules, time_col: str | Column | None = None) -> DataFrame:
+    """Runs per IP; by ``unix_time``, or by the timestamp ``time_col`` (such as the arrival)."""
+    (size, slide), t = sizes(rules), F.col("unix_time")
+    if time_col is not None:
+        size, slide, t = size * 1_000_000, slide * 1_000_000, F.unix_micros(time_col)
+    spans = counted(events, "ip", "category", *span(t, size, slide))
+    return profile_runs(spans, ["ip"], span_length(rules)).withColumn("view_click_ratio", ratio())
+
+
+def _shortlisted() -> Column:
+    return (F.col("views") >= 1) & (F.col("clicks") >= 1)
 
 
 def sliding_profiles(events: DataFrame, rules: BotRules = DEFAULT_RULES,
@@ -50,15 +135,14 @@ def sliding_profiles(events: DataFrame, rules: BotRules = DEFAULT_RULES,
     Columns: window_start, window_end, ip, events, views, clicks,
     view_click_ratio (null without clicks), categories.
     """
-    w = with_window(events.where(F.col("ip").isNotNull()),
-                    int(rules.window.total_seconds()), int(rules.slide.total_seconds()), time_col)
-    return _flatten(profile(w, ["window", "ip"])).select(
+    runs = _ip_runs(events.where(F.col("ip").isNotNull()), rules, time_col)
+    return per_window(runs, rules).select(
         *WINDOW_COLUMNS, "ip", "events", "views", "clicks", "view_click_ratio", "categories")
 
 
 def bot_windows(profiles: DataFrame, rules: BotRules = DEFAULT_RULES) -> DataFrame:
     """Window profiles with views and clicks that pass the rule, as detections."""
-    bots = profiles.where((F.col("views") >= 1) & (F.col("clicks") >= 1) & rules.is_bot())
+    bots = profiles.where(_shortlisted() & rules.is_bot())
     return bots.select(*WINDOW_COLUMNS, "ip", "events", "categories", "view_click_ratio",
                        "views", "clicks", F.col("window_end").alias("detected_at"))
 
@@ -70,91 +154,58 @@ def windowed_bots(events: DataFrame, rules: BotRules = DEFAULT_RULES,
 
 
 def window_totals(events: DataFrame, rules: BotRules = DEFAULT_RULES) -> DataFrame:
-    """Per window: all events (null IP included) and the number of bot IPs.
-
-    Both counts come from one aggregation over the per-(window, ip) profiles,
-    so the data is scanned and expanded once.
-    """
-    w = with_window(events, int(rules.window.total_seconds()), int(rules.slide.total_seconds()))
-    prof = profile(w, ["window", "ip"])
-    flagged = (F.col("ip").isNotNull() & (F.col("views") >= 1) & (F.col("clicks") >= 1)
-               & rules.is_bot())
-    totals = prof.groupBy("window").agg(
-        F.sum("events").alias("events"), F.count_if(flagged).alias("bots"))
-    return _flatten(totals).select(*WINDOW_COLUMNS, "events", "bots")
+    """Per window: all events (null IP included) and the number of bot IPs."""
+    flagged = F.col("ip").isNotNull() & _shortlisted() & rules.is_bot()
+    runs = _ip_runs(events, rules).select("first", "last", "events", flagged.alias("_bot"))
+    return per_window(runs, rules).groupBy(*WINDOW_COLUMNS).agg(
+        F.sum("events").alias("events"), F.count_if("_bot").alias("bots"))
 
 
 def top_candidates(events: DataFrame, k: int = 20, rules: BotRules = DEFAULT_RULES) -> DataFrame:
     """Per window, the ``k`` shortlisted IPs with the highest views per click."""
-    prof = sliding_profiles(events, rules).where((F.col("views") >= 1) & (F.col("clicks") >= 1))
-    top = top_k_per_group(prof, ["window_start", "window_end"],
-                          [F.desc("view_click_ratio"), F.asc("ip")], k)
+    prof = sliding_profiles(events, rules).where(_shortlisted())
+    top = top_k_per_group(prof, WINDOW_COLUMNS, [F.desc("view_click_ratio"), F.asc("ip")], k)
     return top.select(*WINDOW_COLUMNS, "rank", "ip", "events", "views", "clicks",
                       "view_click_ratio", "categories")
 
 
-def passing_windows(events: DataFrame, rule_sets: list[dict], keys: Sequence[str] = ("ip",)) -> DataFrame:
-    """Windows of each ``keys`` group that pass, under each of several detection settings.
+def passing_runs(events: DataFrame, rule_sets: list[dict], keys: Sequence[str] = ("ip",)) -> DataFrame:
+    """Runs of windows of each ``keys`` group that pass, under each of several detection settings.
 
     ``rule_sets`` holds dicts with rule_id, rule_name, events_limit,
     categories_limit, ratio_limit, window_seconds and slide_seconds: a small
-    settings table read by the caller.  The events are scanned once: each
-    row is tagged with every rule set and expanded into that set's windows,
-    and a single aggregation keyed by rule set profiles all of them.
+    settings table read by the caller.  Events are first counted in panes that
+    tile the windows of all rule sets.  Those that share window and slide are judged
+    on the same profiles.  Columns: rule_id, keys, and the number of ``windows``.
     """
     if not rule_sets:
         raise ValueError("rule_set_sweep needs at least one rule set")
-    settings = F.array(*[
-        F.struct(F.lit(int(r["rule_id"])).alias("rule_id"),
-                 F.lit(int(r["window_seconds"])).alias("size"),
-                 F.lit(int(r["slide_seconds"])).alias("slide"),
-                 F.lit(math.gcd(int(r["window_seconds"]), int(r["slide_seconds"]))).alias("pane"))
-        for r in rule_sets])
-    tagged = events.where(F.col("ip").isNotNull()).select(
-        *keys, "category", "type", "unix_time", F.explode(settings).alias("rs"))
-    # Panes of gcd(size, slide) seconds tile every window of a rule set, so
-    # rows are first counted per (rule set, pane, ip, category) and only those
-    # counts are expanded into windows.
-    panes = tagged.groupBy(
-        F.col("rs.rule_id").alias("rule_id"), F.col("rs.size").alias("size"),
-        F.col("rs.slide").alias("slide"),
-        (F.floor(F.col("unix_time") / F.col("rs.pane")) * F.col("rs.pane")).alias("pane_start"),
-        *keys, "category",
-    ).agg(F.count(F.lit(1)).alias("events"),
-          F.count_if(is_type(VIEW)).alias("views"),
-          F.count_if(is_type(CLICK)).alias("clicks"))
-    t, size, slide = F.col("pane_start"), F.col("size"), F.col("slide")
-    last_start = F.floor(t / slide) * slide
-    count = F.ceil(size / slide)
-    starts = F.sequence(last_start - (count - 1) * slide, last_start, slide)
-    windowed = panes.select(
-        "rule_id", *keys, "category", "events", "views", "clicks",
-        F.explode(F.filter(starts, lambda s: s + size > t)).alias("window_start"))
-    prof = (windowed.groupBy("rule_id", "window_start", *keys, "category")
-            .agg(F.sum("events").alias("events"), F.sum("views").alias("views"),
-                 F.sum("clicks").alias("clicks"))
-            .groupBy("rule_id", "window_start", *keys)
-            .agg(F.sum("events").alias("events"), F.sum("views").alias("views"),
-                 F.sum("clicks").alias("clicks"), F.count(F.lit(1)).alias("categories"))
-            .withColumn("view_click_ratio", ratio()))
-    limits = F.array(*[
-        F.struct(F.lit(int(r["rule_id"])).alias("rule_id"),
-                 F.lit(str(r["rule_name"])).alias("rule_name"),
-                 F.lit(int(r["events_limit"])).alias("e"),
-                 F.lit(int(r["categories_limit"])).alias("c"),
-                 F.lit(float(r["ratio_limit"])).alias("r"))
-        for r in rule_sets])
-    lim = F.filter(limits, lambda x: x["rule_id"] == F.col("rule_id"))[0]
-    return prof.where(
-        (F.col("views") >= 1) & (F.col("clicks") >= 1) & (F.col("events") > lim["e"])
-        & (F.col("categories") > lim["c"]) & (F.col("view_click_ratio") > lim["r"]))
+    timings = sorted({(int(r["window_seconds"]), int(r["slide_seconds"])) for r in rule_sets})
+    pane = math.gcd(*[s for t in timings for s in t])
+    panes = counted(events.where(F.col("ip").isNotNull()), *keys, "category",
+                    (_floor_div(F.col("unix_time"), pane) * pane).alias("_t"))
+    size, slide = F.col("_timing.size"), F.col("_timing.slide")
+    each = F.array(*[F.struct(F.lit(a).cast("bigint").alias("size"), F.lit(b).cast("bigint").alias("slide"))
+                     for a, b in timings])
+    spans = panes.withColumn("_timing", F.explode(each)).select(
+        *keys, size.alias("_size"), slide.alias("_slide"), "category", *COUNTS, *span(F.col("_t"), size, slide))
+    runs = profile_runs(spans, [*keys, "_size", "_slide"], F.ceil(F.col("_size") / F.col("_slide"))).withColumn(
+        "view_click_ratio", ratio())
+    passed = [F.when((F.col("_size") == int(r["window_seconds"])) & (F.col("_slide") == int(r["slide_seconds"]))
+                     & (F.col("events") > int(r["events_limit"]))
+                     & (F.col("categories") > int(r["categories_limit"]))
+                     & (F.col("view_click_ratio") > float(r["ratio_limit"])), F.lit(int(r["rule_id"])).cast("bigint"))
+              for r in rule_sets]
+    return runs.where(_shortlisted()).select(
+        *keys, (F.col("last") - F.col("first") + 1).alias("windows"),
+        F.explode(F.array_compact(F.array(*passed))).alias("rule_id"))
 
 
 def rule_set_sweep(events: DataFrame, rule_sets: list[dict]) -> DataFrame:
     """Bot windows and bot IPs found by each of several detection settings."""
-    flagged = passing_windows(events, rule_sets)
-    found = flagged.groupBy("rule_id").agg(
-        F.count(F.lit(1)).alias("bot_windows"), F.count_distinct("ip").alias("bot_ips"))
+    per_ip = passing_runs(events, rule_sets).groupBy("rule_id", "ip").agg(F.sum("windows").alias("windows"))
+    found = per_ip.groupBy("rule_id").agg(
+        F.sum("windows").alias("bot_windows"), F.count(F.lit(1)).alias("bot_ips"))
     names = events.sparkSession.createDataFrame(
         [(int(r["rule_id"]), str(r["rule_name"])) for r in rule_sets], "rule_id bigint, rule_name string")
     return (F.broadcast(names).join(found, "rule_id", "left")
