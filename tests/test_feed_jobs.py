@@ -188,3 +188,35 @@ def test_repeated_events_match_brute_force(spark, sf001):
     expected = {(*ev, len(t), len(set(t))) for ev, t in groups.items() if len(t) > 1}
     got = {tuple(r) for r in jobs.repeated_events_in_feed(spark, sf001).collect()}
     assert got == expected
+
+
+def test_a_message_is_judged_in_one_place_of_the_plan(spark):
+    from botwatch.operators import feed
+
+    # A made-up message.
+    lines = spark.createDataFrame([("f", 1, '{"unix_time":5,"ip":"a"}')], "file_name string, line_no bigint, line string")
+    events = feed.accepted(feed.parse_lines(lines), feed.LINE)
+    plan = events._jdf.queryExecution().optimizedPlan().toString()
+    assert len([step for step in plan.splitlines() if "regexp_extract" in step]) == 1
+    assert "Generate" in next(step for step in plan.splitlines() if "regexp_extract" in step)
+
+
+def test_ingest_parses_the_feed_once(spark, tmp_path, monkeypatch):
+    from datetime import datetime, timezone
+
+    from botwatch import schemas, storage
+    from botwatch.plans import feed_jobs
+
+    # Made-up records: two events and one that is rejected.
+    at = datetime(2026, 3, 2, tzinfo=timezone.utc)
+    rows = [("t", 0, n, at, None, text) for n, text in enumerate(['{"unix_time":5}', '{"unix_time":6}', "x"])]
+    spark.createDataFrame(rows, schemas.PARTNER_FEED).write.parquet(str(tmp_path / "partner_feed.parquet"))
+    plans, append = [], storage.append_batches
+
+    def watched(df, *args):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        append(df, *args)
+
+    monkeypatch.setattr(storage, "append_batches", watched)
+    assert sorted(r.unix_time for r in feed_jobs.feed_to_event_store(spark, str(tmp_path)).collect()) == [5, 6]
+    assert len(plans) == 3 and not any("from_json" in p for p in plans)
