@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import functions as F
 
-from botwatch.operators import corrections, windows
+from botwatch.operators import corrections, traffic, verdicts, windows
 from botwatch.rules import BotRules
 
 EVENT = "unix_time bigint, category string, ip string, type string"
@@ -66,3 +66,8 @@ def test_windows_by_arrival(spark):
     first = [df.agg(F.min("window_start")).first()[0] for df in (
         windows.windowed_bots(late), windows.windowed_bots(late, time_col="at"))]
     assert first[1] - first[0] == timedelta(days=1)
+
+
+def test_sliding_profiles_shuffle_events_not_their_windows(spark):
+    found = windows.sliding_profiles(_events(spark), DAILY)
+    assert _shuffled(found) <= 40 and found.count() == 1449
