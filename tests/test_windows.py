@@ -71,3 +71,8 @@ def test_windows_by_arrival(spark):
 def test_sliding_profiles_shuffle_events_not_their_windows(spark):
     found = windows.sliding_profiles(_events(spark), DAILY)
     assert _shuffled(found) <= 40 and found.count() == 1449
+
+
+def test_window_totals_shuffle_one_row_per_window(spark):
+    found = windows.window_totals(_events(spark), DAILY)
+    assert _shuffled(found) <= 2000 and found.agg(F.sum("bots")).first()[0] == 1435
