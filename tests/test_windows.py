@@ -76,3 +76,8 @@ def test_sliding_profiles_shuffle_events_not_their_windows(spark):
 def test_window_totals_shuffle_one_row_per_window(spark):
     found = windows.window_totals(_events(spark), DAILY)
     assert _shuffled(found) <= 2000 and found.agg(F.sum("bots")).first()[0] == 1435
+
+
+def test_top_candidates_shuffle_one_row_per_candidate(spark):
+    found = windows.top_candidates(_events(spark), 20, DAILY)
+    assert _shuffled(found) <= 2000 and {r["rank"] for r in found.collect()} == {1}
