@@ -81,3 +81,8 @@ def test_window_totals_shuffle_one_row_per_window(spark):
 def test_top_candidates_shuffle_one_row_per_candidate(spark):
     found = windows.top_candidates(_events(spark), 20, DAILY)
     assert _shuffled(found) <= 2000 and {r["rank"] for r in found.collect()} == {1}
+
+
+def test_count_quantiles_shuffle_events_not_their_windows(spark):
+    found = traffic.event_count_quantiles(_events(spark), rules=DAILY)
+    assert _shuffled(found) <= 60 and {r.profiles for r in found.collect()} == {1449}
