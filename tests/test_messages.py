@@ -152,3 +152,16 @@ def test_repeated_members_and_exponents_are_exact(spark):
     rows = spark.createDataFrame([(t,) for t in cases], "t string")
     got = {r.t: (r.e.unix_time, r.e.category) for r in rows.select("t", messages.parse("t").alias("e")).collect()}
     assert got == cases
+
+
+def test_usual_messages_are_read_as_all_others_are(spark):
+    # Made-up messages in the usual form, and some that differ from it by little.
+    times = ['"1772409611"', "1772409611", "0", '"0012"', "0012", '"99999999999"', '"1772409611', '"-5"', "1.5", '""', "null"]
+    texts = [f'{{"unix_time":{t}, "category_id":{c},"ip":{i}, "type":"view"}}{end}'
+             for t in times for c in ("42", "007", '"seg-1"', "1.0", "12345678901234567890123", "true")
+             for i in ('"10.0.0.1"', '" é "', '"a\tb"', "null") for end in ("", "\n", " ", "}")]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = df.select("t", messages.parse("t").alias("e"))
+    whole = df.select("t", messages.event(messages.read("t")).alias("e"))
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, whole.collect()))
+    assert texts[0] in [r.t for r in got.where(F.col("t").rlike(messages._USUAL)).collect()]
